@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalcast.operators.staging import batch_name
+from pedalcast.operators.staging import batch_name, is_trip_file
 
 # Typed columns of a landed trip file; any other column is carried as text.
 TRIP_COLUMN_TYPES = {
@@ -77,6 +77,8 @@ def _typed(df: DataFrame, columns: Sequence[str], timestamp_format: str | None)
 def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format: str | None = None) -> DataFrame:
     """Typed rows of the given trip CSV files, tagged with source_file and batch.
 
+    ``batch`` is NULL for a file that is not a monthly trip file.
+
     Files sharing a header are read in one scan; layouts are combined by
     column name. Columns missing from a layout are NULL.
     """
@@ -91,6 +93,8 @@ def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format:
             .option("header", True)
             .option("multiLine", False)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(files)
             .withColumn("source_file", F.col("_metadata.file_name"))
         )
@@ -100,7 +104,7 @@ def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return out.withColumn("batch", batch_name())
+    return out.withColumn("batch", F.when(is_trip_file(), batch_name()))
 
 
 def write_tsv(df: DataFrame, path: str, order: Sequence[str]) -> None:
