@@ -46,3 +46,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def ship_code_by_value() -> None:
+    """Send this package's functions to Python workers inside their closures.
+
+    Code that runs on executors (``mapInPandas``, ``applyInPandas``) then
+    needs no installed copy of the package on the workers.
+    """
+    import pedalcast
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(pedalcast)
+    except ValueError:
+        pass

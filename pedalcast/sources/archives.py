@@ -16,6 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.session import ship_code_by_value
+
+ship_code_by_value()
+
 # Archive name in a listing: a run of Unicode word characters or hyphens
 # immediately followed by '.zip'.
 ARCHIVE_NAME_PATTERN = r"(?U)[\w-]+\.zip"
