@@ -54,3 +54,183 @@ def sarima_search(spark: SparkSession, data_dir: str, grain: str = "month", max_
     refit = SA.fit_rows(best.drop("rmse").join(packed, "rideable_type"), ["rideable_type"], 0, max_evals * 2)
     out = _label(refit).join(best.select("rideable_type", F.col("rmse").alias("holdout_rmse")), "rideable_type").join(counts, "rideable_type")
     return out.select("rideable_type", "order", "config_id", "holdout_rmse", "n_tested", "n_succeeded", "status", "params", "sigma2", "loglik")
+
+
+# --------------------------------------------------------------- boosting ---
+
+from collections.abc import Iterator  # noqa: E402
+
+import numpy as np  # noqa: E402
+import pandas as pd  # noqa: E402
+
+from pedalcast.models import boosting as BO  # noqa: E402
+from pedalcast.models.trees import TreeEnsemble  # noqa: E402
+from pedalcast.operators import evaluation as EV  # noqa: E402
+from pedalcast.operators import features as FE  # noqa: E402
+from pedalcast.operators import forecast as FC  # noqa: E402
+from pedalcast.plans import features as PF  # noqa: E402
+
+DEFAULT_BOOST = BO.BoostParams(max_depth=3, n_trees=100, learning_rate=0.1, min_child_weight=1.0)
+
+
+def _split_mart(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    return FE.split_rows(PF.clean_mart(spark, data_dir, grain), grain)
+
+
+def poisson_boost_fit(spark: SparkSession, data_dir: str, grain: str = "week", params: BO.BoostParams = DEFAULT_BOOST) -> DataFrame:
+    """Fit Poisson boosted trees on the training split of a mart, one model for all types.
+
+    Returns the model as a node table with the holdout RMSE and R-squared of
+    the fit (trimmed and reserved periods are not scored).
+    """
+    feats = FE.TREE_FEATURES[grain]
+    rows = _split_mart(spark, data_dir, grain)
+    ens = BO.fit_pooled(rows.where(F.col("split") == "train"), feats, FE.LABEL, params)
+    holdout = rows.where(F.col("split") == "holdout").withColumn("prediction", F.exp(ens.log_mean(F.col)))
+    metrics = EV.regression_metrics(holdout, FE.LABEL, "prediction").first()
+    nodes = spark.createDataFrame(BO.node_table(ens), BO.NODE_SCHEMA)
+    return nodes.select(
+        F.lit(f"boost_{grain}").alias("model_name"), F.lit(float(ens.base)).alias("base"), "*",
+        F.lit(metrics["n"]).cast("long").alias("n_holdout"), F.lit(metrics["rmse"]).cast("double").alias("holdout_rmse"),
+        F.lit(metrics["r2"]).cast("double").alias("holdout_r2"),
+    )
+
+
+def _pack_rows(rows: DataFrame, feats, extra: Sequence[str]) -> DataFrame:
+    """The rows of a bounded table (a mart) as arrays in one row."""
+    return rows.agg(
+        F.collect_list(F.array(*[F.col(f).cast("double") for f in feats])).alias("X"),
+        *[F.collect_list(F.col(c)).alias(c) for c in extra],
+    )
+
+
+def poisson_boost_search(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+    """Search 108 settings with three expanding folds; keep the best mean R-squared.
+
+    Each (depth, rate, min child weight, fold) fit runs as its own task on
+    the mart's training rows (the mart is bounded by periods x series); 100
+    and 200 trees are scored as prefixes of the 300-tree fit. The best
+    setting is refitted on the whole training split and scored on the
+    holdout.
+    """
+    feats = FE.TREE_FEATURES[grain]
+    rows = _split_mart(spark, data_dir, grain)
+    train = rows.where(F.col("split") == "train")
+    folds = FE.expanding_folds(train.select("period"))
+    packed = _pack_rows(train.select(*feats, FE.LABEL, "period"), feats, [FE.LABEL, "period"])
+    fold_arr = folds.agg(F.collect_list(F.struct("fold", "period", "role")).alias("folds"))
+    grid = F.array(*[
+        F.struct(F.lit(d).alias("depth"), F.lit(r).alias("rate"), F.lit(float(m)).alias("mcw"), F.lit(k).alias("fold"))
+        for d in BO.SEARCH_DEPTHS for r in BO.SEARCH_RATES for m in BO.SEARCH_MIN_CHILD for k in range(3)
+    ])
+    tasks = packed.crossJoin(fold_arr).select("*", F.explode(grid).alias("c")).select("X", FE.LABEL, "period", "folds", "c.*")
+    tasks = tasks.repartition(len(BO.SEARCH_DEPTHS) * len(BO.SEARCH_RATES) * len(BO.SEARCH_MIN_CHILD) * 3, "depth", "rate", "mcw", "fold")
+    sizes = BO.SEARCH_TREES
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for _, r in pdf.iterrows():
+                X = np.array([np.asarray(x, dtype=float) for x in r.X])
+                y = np.asarray(r[FE.LABEL], dtype=float)
+                per = np.asarray(r.period)
+                roles = {f["period"]: f["role"] for f in r.folds if f["fold"] == r.fold}
+                tr = np.array([roles.get(p) == "train" for p in per])
+                te = np.array([roles.get(p) == "test" for p in per])
+                p = BO.BoostParams(max_depth=int(r.depth), n_trees=max(sizes), learning_rate=float(r.rate), min_child_weight=float(r.mcw))
+                r2s = {k: None for k in sizes}
+                if tr.any() and te.any():
+                    ens = BO.fit_arrays(X[tr], y[tr], feats, p)
+                    staged = BO.staged_log_outputs(ens, X[te], sizes)
+                    yt = y[te]
+                    var = float(np.var(yt))
+                    for k, lo in staged.items():
+                        mse = float(np.mean((yt - np.exp(lo)) ** 2))
+                        r2s[k] = 1 - mse / var if var > 0 else None
+                for k in sizes:
+                    out.append((int(r.depth), int(k), float(r.rate), float(r.mcw), int(r.fold), r2s[k]))
+            yield pd.DataFrame(out, columns=["max_depth", "n_trees", "learning_rate", "min_child_weight", "fold", "r2"])
+
+    scores = tasks.mapInPandas(run, "max_depth int, n_trees int, learning_rate double, min_child_weight double, fold int, r2 double")
+    summary = scores.groupBy("max_depth", "n_trees", "learning_rate", "min_child_weight").agg(
+        F.avg("r2").alias("mean_r2"), F.count("r2").cast("int").alias("folds_scored")
+    ).checkpoint()
+    best = summary.where(F.col("mean_r2").isNotNull()).orderBy(F.col("mean_r2").desc(), "max_depth", "n_trees", "learning_rate", "min_child_weight").first()
+    if best is None:
+        return summary.withColumn("is_best", F.lit(False)).withColumn("holdout_rmse", F.lit(None).cast("double"))
+    params = BO.BoostParams(max_depth=best.max_depth, n_trees=best.n_trees, learning_rate=best.learning_rate, min_child_weight=best.min_child_weight)
+    ens = BO.fit_pooled(train, feats, FE.LABEL, params)
+    holdout = rows.where(F.col("split") == "holdout").withColumn("prediction", F.exp(ens.log_mean(F.col)))
+    rmse = EV.regression_metrics(holdout, FE.LABEL, "prediction").first()["rmse"]
+    is_best = (
+        (F.col("max_depth") == best.max_depth) & (F.col("n_trees") == best.n_trees)
+        & (F.col("learning_rate") == best.learning_rate) & (F.col("min_child_weight") == best.min_child_weight)
+    )
+    return summary.withColumn("is_best", is_best).withColumn("holdout_rmse", F.when(is_best, F.lit(rmse)).cast("double"))
+
+
+__all__ = ["TreeEnsemble", "FC"]
+
+
+# -------------------------------------------------------------------- GAM ---
+
+from pedalcast.models import gam as GA  # noqa: E402
+
+
+def _gam_terms(grain: str):
+    return list(FE.GAM_TERMS[grain])
+
+
+def gam_basis(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+    """Factor, spline and cyclic-spline basis columns of each clean mart row, as one array."""
+    terms = _gam_terms(grain)
+    feats = [f for f, _ in terms]
+    rows = _split_mart(spark, data_dir, grain)
+    period = FE.GRAIN_SPECS[grain].period_column
+    stats = rows.agg(*[F.min(F.col(f).cast("double")).alias(f"lo{j}") for j, f in enumerate(feats)],
+                     *[F.max(F.col(f).cast("double")).alias(f"hi{j}") for j, f in enumerate(feats)]).first()
+    spec_terms = []
+    for j, (f, kind) in enumerate(terms):
+        t = GA.Term(f, kind, float(stats[f"lo{j}"]), float(stats[f"hi{j}"]) + (1.0 if kind == "cp" else 0.0))
+        if kind == "f":
+            t.levels = tuple(sorted(r[0] for r in rows.select(F.col(f).cast("double")).distinct().collect()))
+        spec_terms.append(t)
+    spec = GA.GamSpec(spec_terms)
+    names = ["intercept"] + [f"{t.feature}:{t.kind}:{i}" for t in spec_terms for i in range(t.size)]
+
+    def run(batches):
+        for pdf in batches:
+            X = GA.design(spec, pdf[feats].to_numpy(dtype=float))
+            yield pd.DataFrame({period: pdf["_period"], "rideable_type": pdf["_type"], "basis": list(X)})
+
+    src = rows.select(F.col(period).cast("string").alias("_period"), F.col("rideable_type").alias("_type"), *feats)
+    out = src.mapInPandas(run, f"{period} string, rideable_type int, basis array<double>")
+    return out.withColumn("basis_names", F.array(*[F.lit(n) for n in names]))
+
+
+def poisson_gam_fit(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+    """Penalised Poisson GAM on the training split, lambda by UBRE; coefficients and holdout scores."""
+    terms = _gam_terms(grain)
+    feats = [f for f, _ in terms]
+    rows = _split_mart(spark, data_dir, grain)
+    spec = GA.fit_pooled(rows.where(F.col("split") == "train"), terms, FE.LABEL)
+    hold = GA.predict_rows(rows.where(F.col("split") == "holdout").select(*feats, FE.LABEL), spec, feats)
+    m = EV.regression_metrics(hold, FE.LABEL, "prediction").first()
+    names = ["intercept"] + [f"{t.feature}:{t.kind}:{i}" for t in spec.terms for i in range(t.size)]
+    rows_out = [(f"gam_{grain}", i, n, float(c), float(np.sqrt(max(spec.cov[i, i], 0.0)))) for i, (n, c) in enumerate(zip(names, spec.coef))]
+    coefs = spark.createDataFrame(rows_out, "model_name string, coef_index int, coef_name string, coef double, std_error double")
+    return coefs.select(
+        "*", F.lit(spec.lam).alias("lambda"), F.lit(spec.info["edf"]).alias("edf"), F.lit(spec.info["ubre"]).alias("ubre"),
+        F.lit(m["n"]).cast("long").alias("n_holdout"), F.lit(m["rmse"]).cast("double").alias("holdout_rmse"),
+        F.lit(m["r2"]).cast("double").alias("holdout_r2"),
+    )
+
+
+def partial_dependence(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+    """Each fitted term's effect over a 100-point grid or per level, with a 95% band."""
+    terms = _gam_terms(grain)
+    rows = _split_mart(spark, data_dir, grain).where(F.col("split") == "train")
+    spec = GA.fit_pooled(rows, terms, FE.LABEL)
+    medians = {}
+    effects = GA.term_effects(spec, medians)
+    return spark.createDataFrame(effects, "feature string, kind string, x double, effect double, lower double, upper double")
