@@ -1,13 +1,22 @@
-"""Model jobs over the marts: seasonal ARIMA fits, forecasts and order search."""
+"""Model jobs over the marts: seasonal ARIMA, Poisson boosted trees and Poisson additive models."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.models import boosting as BO
+from pedalcast.models import gam as GA
 from pedalcast.models import sarima as SA
+from pedalcast.operators import evaluation as EV
+from pedalcast.operators import features as FE
 from pedalcast.operators import marts as M
 from pedalcast.operators.features import GRAIN_SPECS
+from pedalcast.plans import features as PF
 from pedalcast.plans import marts as PM
 
 SEASON = {"day": 7, "week": 52, "month": 12}
@@ -58,17 +67,6 @@ def sarima_search(spark: SparkSession, data_dir: str, grain: str = "month", max_
 
 # --------------------------------------------------------------- boosting ---
 
-from collections.abc import Iterator  # noqa: E402
-
-import numpy as np  # noqa: E402
-import pandas as pd  # noqa: E402
-
-from pedalcast.models import boosting as BO  # noqa: E402
-from pedalcast.models.trees import TreeEnsemble  # noqa: E402
-from pedalcast.operators import evaluation as EV  # noqa: E402
-from pedalcast.operators import features as FE  # noqa: E402
-from pedalcast.operators import forecast as FC  # noqa: E402
-from pedalcast.plans import features as PF  # noqa: E402
 
 DEFAULT_BOOST = BO.BoostParams(max_depth=3, n_trees=100, learning_rate=0.1, min_child_weight=1.0)
 
@@ -169,12 +167,9 @@ def poisson_boost_search(spark: SparkSession, data_dir: str, grain: str = "week"
     return summary.withColumn("is_best", is_best).withColumn("holdout_rmse", F.when(is_best, F.lit(rmse)).cast("double"))
 
 
-__all__ = ["TreeEnsemble", "FC"]
-
 
 # -------------------------------------------------------------------- GAM ---
 
-from pedalcast.models import gam as GA  # noqa: E402
 
 
 def _gam_terms(grain: str):
