@@ -1,8 +1,7 @@
 """Spark session settings the jobs rely on.
 
 Jobs never change the settings of a session they are given except where a
-value is unset. ``ensure_checkpoint_dir`` reads ``spark.checkpoint.dir`` and
-only fills it in when it is missing (local runs and tests).
+value is unset.
 """
 
 from __future__ import annotations
@@ -35,16 +34,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pedal
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a scratch one only if unset.
+    """Return the shared folder for intermediate tables and checkpoints.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as is. A fresh scratch folder is made only where nothing is configured.
+    On a cluster ``spark.checkpoint.dir`` names it and is used as is. Local
+    sessions without that setting get a scratch folder, one per session.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="pedalcast-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="pedalcast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
     return current
 
 
