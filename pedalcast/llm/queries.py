@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import curriculum, sentencepiece_bpe, topk
+from pedalcast.llm import curriculum, html_regions, sentencepiece_bpe, topk
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted training mix takes of each document, in training order."""
     mixed = curriculum.in_training_order(curriculum.mix(table(spark, data_dir, "documents"), ["doc_id"]))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_regions.extract(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
