@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import curriculum, html_regions, recompression, sentencepiece_bpe, topk
+from pedalcast.llm import curriculum, dart_minhash, html_regions, recompression, sentencepiece_bpe, topk
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, those removed as repeats of earlier 20-word sequences, and a digest of the rest."""
     kept = recompression.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return dart_minhash.near_duplicates(table(spark, data_dir, "documents"))
