@@ -10,8 +10,8 @@ occurs in every copy of that window.
 
 Documents are dealt into buckets, and Spark carries names between them twice:
 
-1. Of each window one interior symbol, the one with the smallest name, is
-   looked up among those of all other buckets. A window whose symbol is unique
+1. Of each window one interior symbol, of the longest the one with the smallest
+   name, is looked up among those of all other buckets. A window whose symbol is unique
    has no copy. Windows without such a symbol (long runs) go on unseen.
 2. The remaining windows are verified by a hash of all their words, and each
    bucket learns which of its windows start earlier elsewhere.
@@ -92,15 +92,16 @@ class Words:
         return np.flatnonzero(breaks[size:] == breaks[:-size]) if len(breaks) > size else np.empty(0, np.int64)
 
 
-def recompress(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols after some rounds of naming runs and pairs, and from where to where the words lie that each depends on."""
-    low, high = np.arange(len(names)), np.arange(1, len(names) + 1)
+def recompress(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols after some rounds of naming runs and pairs, from where to where the words lie that each depends on, and how many it stands for."""
+    low, high, width = np.arange(len(names)), np.arange(1, len(names) + 1), np.ones(len(names), np.int64)
     for _ in range(rounds):
         new = np.ones(len(names), bool)
         new[1:] = (names[1:] != names[:-1]) | (names[1:] == BREAK)
         starts = np.flatnonzero(new)
         ends = np.append(starts[1:], len(names))
         runs = (ends - starts).astype(np.uint64)
+        width = np.add.reduceat(width, starts)
         # a run ends where its neighbours differ, so it depends on them
         low, high = low[np.maximum(starts - 1, 0)], high[np.minimum(ends, len(names) - 1)]
         names = np.where(runs > 1, mixed(names[starts] + runs * np.uint64(BASES[1])), names[starts])
@@ -115,10 +116,11 @@ def recompress(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.
         names[at] = mixed(names[at] * np.uint64(3) + mixed(names[at + 1]))
         after[at] = np.maximum(after[at], after[at + 1])
         names[at] += names[at] == BREAK
+        width[at] += width[at + 1]
         stays = np.ones(len(names), bool)
         stays[at + 1] = False
-        names, low, high = names[stays], before[stays], after[stays]
-    return names, low, high
+        names, low, high, width = names[stays], before[stays], after[stays], width[stays]
+    return names, low, high, width
 
 
 def sliding(values: np.ndarray, size: int, smaller=np.minimum) -> np.ndarray:
@@ -133,9 +135,10 @@ def sliding(values: np.ndarray, size: int, smaller=np.minimum) -> np.ndarray:
 
 def interior_symbols(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows, the interior symbol of each (NONE: it has none), and the symbols of all places that stand for a window."""
-    names, low, high = recompress(words.symbols)
+    names, low, high, width = recompress(words.symbols)
     fits = (high - low <= min(REACH, size)) & (names != BREAK)
-    names, low = mixed(names[fits]), low[fits]
+    short_first = np.uint64(7) - np.minimum(width[fits], 7).astype(np.uint64)
+    names, low = mixed(names[fits]) >> np.uint64(3) | short_first << np.uint64(61), low[fits]  # long symbols have the smallest names
     at = np.full(len(words.symbols), NONE)
     if len(low):
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
