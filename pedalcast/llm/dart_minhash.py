@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     pairs = spark.read.parquet(f"{folder}/pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    docs.select("doc", "text").join(asked, "doc", "left_semi").dropDuplicates(["doc"]).write.parquet(f"{folder}/texts")
+    docs.select("doc", "text").join(asked.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     sided = lambda c: texts.select(F.col("doc").alias(c), F.col("text").alias(f"text_{c}"))
     verified(pairs.join(sided("a"), "a").join(sided("b"), "b"), least).write.parquet(f"{folder}/links")
