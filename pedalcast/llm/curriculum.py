@@ -77,7 +77,7 @@ def mix(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text
     """
     shuffled = F.xxhash64(F.col(key), F.lit(seed))
     rows = docs.select(
-        F.struct(*keep).alias("row"),
+        F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"),
         F.col(source).isNotNull().alias("named"),
         F.coalesce(F.col(source), F.lit("")).alias("name"),
         F.pmod(F.shiftright(shuffled, 20), F.lit(BLOCKS)).cast("int").alias("block"),
@@ -121,6 +121,6 @@ def training_rows(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     copies = mixed.where("taken > 0").select("*", copy.alias("copy"))
     at = due((F.col("copy") * F.col("source_size") + F.col("start")) / F.col("target"), F.col("ramp"))
     cut_here = (F.col("copy") == F.col("passes")) & (F.col("cut") < F.col("size"))
-    first_words = F.array_join(F.slice(F.regexp_extract_all(F.col(f"row.{text}"), F.lit(f"({WORD})")), F.lit(1), F.col("cut").cast("int")), " ")
+    first_words = F.array_join(F.slice(F.regexp_extract_all(F.col(f"row.`{text}`"), F.lit(f"({WORD})")), F.lit(1), F.col("cut").cast("int")), " ")
     columns = [F.when(cut_here, first_words).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     return copies.withColumn("at", at).orderBy("at").select(*columns)

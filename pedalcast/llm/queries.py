@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import curriculum, dart_minhash, html_regions, recompression, sentencepiece_bpe, topk
+from pedalcast.llm import byte_convolution, curriculum, dart_minhash, html_regions, noisy_toxicity, recompression, sentencepiece_bpe, topk
+from pedalcast.llm.labelled import fold
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return dart_minhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def predictions(scored: DataFrame, name: str, least: float) -> DataFrame:
+    """Scores of documents with the label that they predict, and whether a document was held out from training."""
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), F.col(name).alias("score"), (F.col(name) >= least).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, disguised spelling included."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return predictions(noisy_toxicity.score(docs, noisy_toxicity.train(docs, table(spark, data_dir, "labels"))), "toxicity", 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return predictions(byte_convolution.score(docs, byte_convolution.train(docs, table(spark, data_dir, "labels"))), "quality", 0.3)
