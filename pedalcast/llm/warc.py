@@ -130,8 +130,8 @@ def read_plain(data: bytes) -> Iterator[Record]:
             if bad is not None:
                 yield Record(bad, at - bad, problem=why)
                 bad = None
-            yield found
             at += found.length
+            yield found
         else:
             if bad is None:
                 bad, why = at, found
@@ -148,9 +148,11 @@ def read_archive(data: bytes) -> Iterator[Record]:
         return
     at, bad, why = 0, None, None
     while at < len(data):
-        member, text, problem = zlib.decompressobj(31), b"", None
+        member, parts, to, problem = zlib.decompressobj(31), [], at, None
         try:
-            text = member.decompress(data[at:] if at else data)
+            while not member.eof and to < len(data):
+                parts.append(member.decompress(data[to : to + 65536]))
+                to += 65536
             problem = None if member.eof else "member cut off"
         except zlib.error as e:
             problem = f"member damaged: {e}"[:80]
@@ -158,8 +160,8 @@ def read_archive(data: bytes) -> Iterator[Record]:
             if bad is not None:
                 yield Record(bad, at - bad, problem=why)
                 bad = None
-            length = len(data) - at - len(member.unused_data)
-            for found in read_plain(text):
+            length = min(to, len(data)) - at - len(member.unused_data)
+            for found in read_plain(b"".join(parts)):
                 found.offset, found.length = at, length
                 yield found
             at += length
