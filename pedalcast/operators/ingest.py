@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pedalcast.operators.marts import mart_monthly
@@ -29,25 +30,36 @@ def trip_batches(file_names: DataFrame, col: str = "source_file") -> DataFrame:
     return names.where(is_trip_file(col)).select(col, batch_name(col).alias("batch"))
 
 
-def fact_projection(landed: DataFrame) -> DataFrame:
-    """Fact rows of landed trip files: batch and the three kept columns, unchanged."""
+def fact_projection(landed: DataFrame, *keep: str) -> DataFrame:
+    """Fact rows of landed trip files: batch, the three kept columns, unchanged, and any others named."""
     return landed.where(is_trip_file()).select(
         batch_name().alias("batch"),
         F.col("ride_id").cast("string"),
         F.col("rideable_type").cast("string"),
         F.col("started_at").cast("timestamp_ntz"),
+        *keep,
     )
 
 
+def repeated_rides(fact: DataFrame) -> DataFrame:
+    """Per batch its rows and distinct rides, how many rows repeat a ride, and how many rides an earlier batch already holds."""
+    rides = fact.groupBy("batch", "ride_id").agg(F.count(F.lit(1)).alias("rows"))
+    resent = F.min("batch").over(W.partitionBy("ride_id")) < F.col("batch")
+    counted = rides.withColumn("resent", resent).groupBy("batch").agg(
+        F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_rides"), F.count_if("resent").alias("resent_rides")
+    )
+    return counted.select("batch", "n_rows", "n_rides", (F.col("n_rows") - F.col("n_rides")).alias("repeated_rows"), "resent_rides")
+
+
 def write_fact(fact: DataFrame, path: str) -> None:
     """Append batches to the fact, replacing any earlier load of the same batches.
 
-    Rows are shuffled by batch before the write so each batch partition is
-    written by few tasks instead of every task writing a file per batch.
+    Rows are dealt out by batch before the write, so a small batch becomes one
+    file; a large one is split over as many tasks as its size needs.
     """
     (
         fact.select(*FACT_COLUMNS)
-        .repartition("batch")
+        .hint("rebalance", "batch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")

@@ -266,3 +266,8 @@ def monthly_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = N
     )
     result.write.mode("overwrite").parquet(f"{wh}/run_result")
     return spark.read.parquet(f"{wh}/run_result")
+
+
+def repeated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each loaded batch repeat rides that the fact already counts."""
+    return I.repeated_rides(I.fact_projection(T.trips(spark, data_dir)))

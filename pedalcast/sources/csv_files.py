@@ -8,6 +8,7 @@ schema would bind by position and silently swap columns.
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -59,7 +60,7 @@ def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
         line = reader.readLine() or ""
     finally:
         stream.close()
-    return tuple(c.strip().strip('"').lstrip("\ufeff") for c in line.split(","))
+    return tuple(c.strip() for c in next(csv.reader([line.lstrip("\ufeff")]), []))
 
 
 def _typed(df: DataFrame, columns: Sequence[str], timestamp_format: str | None) -> DataFrame:
@@ -93,6 +94,7 @@ def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format:
             .option("header", True)
             .option("multiLine", False)
             .option("mode", "FAILFAST")
+            .option("escape", '"')  # quotes inside a quoted value are doubled
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(files)
@@ -113,7 +115,7 @@ def write_tsv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     Meant for bounded tables such as the marts (periods x series): the sorted
     result is written by a single task so the file is in order.
     """
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
 
 
 def load_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

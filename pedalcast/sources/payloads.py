@@ -29,7 +29,7 @@ _DAILY_TYPES = {
     "precipitation_sum": "array<double>",
     "rain_sum": "array<double>",
     "snowfall_sum": "array<double>",
-    "weather_code": "array<int>",
+    "weather_code": "array<double>",  # some bodies write codes as 3.0
 }
 DAILY_SCHEMA = (
     "daily struct<" + ", ".join(f"{k}: {v}" for k, v in _DAILY_TYPES.items()) + f">, {CORRUPT} string"
@@ -37,13 +37,19 @@ DAILY_SCHEMA = (
 
 
 def looks_like_object(body: Column) -> Column:
-    """The whole text, blanks aside, is one brace-delimited value."""
-    t = F.trim(body)
+    """The whole text, blanks and line ends aside, is one brace-delimited value."""
+    t = F.btrim(body, F.lit(" \t\r\n"))
     return t.startswith("{") & t.endswith("}")
 
 
 def parse_strict(body: Column, schema: str) -> Column:
-    return F.from_json(body, schema, STRICT_JSON)
+    """The one JSON value of a text, NULL if there is none, more than one or anything behind it.
+
+    Spark's reader stops after the first value, so the text is read as the
+    only element of a list.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>", STRICT_JSON)
+    return F.when(F.size(values) == 1, values[0])
 
 
 def is_json_object(parsed: Column, body: Column) -> Column:
@@ -81,6 +87,7 @@ def flatten_daily(parsed: DataFrame, keep: list[str]) -> DataFrame:
         parsed.where(F.col("problem").isNull())
         .select(*keep, F.inline(zipped))
         .withColumn("weather_date", F.to_date("time"))
+        .withColumn("weather_code", F.col("weather_code").cast("int"))
         .drop("time")
     )
 
