@@ -53,12 +53,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shards: int | None
 
     Both tables have columns id and v (see whole_vectors). Rows of another
     length than the query are no candidates. Each shard group meets every
-    query block once; ``shards`` (default: four per shuffle partition) should
+    query block once; ``shards`` (default: one per shuffle partition) should
     grow with the table so that a group stays in a task's memory.
     """
     ship_code_by_value()
     spark = vectors.sparkSession
-    groups = shards or min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 256)
+    groups = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("shard"), "id", "v")
     rows = vectors.select(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("shard"), "id", "v")
 
