@@ -240,7 +240,8 @@ def fit_rows(rows: DataFrame, keys: Sequence[str], holdout: int = 0, max_evals:
     many tasks. With ``holdout`` > 0 the newest points are held out and the
     fit is scored on the observed ones, on the ride scale.
     """
-    rows = rows.repartition(*keys, "config_id")
+    # A fixed count: the rows are few and small, and adaptive execution would merge them into one task.
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "config_id")
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
     schema = (
         f"{key_schema}, config_id int, {ORDER_FIELDS}, status string, params array<double>, sigma2 double,"

@@ -82,3 +82,12 @@ def test_poisson_boosting_learns_a_step():
     pred = np.exp(BO.staged_log_outputs(ens, X, [60])[60])
     assert abs(pred[X[:, 0] < 0.45].mean() - 5.0) < 1.0
     assert abs(pred[X[:, 0] > 0.55].mean() - 40.0) < 4.0
+
+
+def test_sarima_fits_run_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    z = [float(x) for x in 5 + np.sin(np.arange(30))]
+    packed = spark.createDataFrame([(i, list(range(30)), z) for i in range(12)], "series int, periods array<int>, z array<double>")
+    fits = SA.fit_packed(packed, ["series"], [SA.Order(1, 0, 0, 0, 0, 0, 12)], max_evals=40).withColumn("task", F.spark_partition_id()).collect()
+    assert len(fits) == 12 and len({r.task for r in fits}) > 1
