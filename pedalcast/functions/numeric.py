@@ -35,13 +35,3 @@ def is_finite(x) -> Column:
     """True when ``x`` is not NULL, not NaN and not infinite."""
     c = _col(x).cast("double")
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def log1p(x) -> Column:
-    return F.log1p(_col(x))
-
-
-def expm1_floored(x) -> Column:
-    """exp(x) - 1 floored at zero; a missing value stays missing."""
-    c = F.expm1(_col(x))
-    return F.when(c < 0, F.lit(0.0)).otherwise(c)
