@@ -11,7 +11,10 @@ coordinates: heavy documents stop at lower ranks.
 
 Signatures are cut into bands. Documents that share a band meet at its
 smallest and its largest document, and such pairs are verified on their whole
-texts. Classes are the connected components of verified pairs. Equal texts are
+texts. Classes are the connected components of verified pairs. Where more than
+three documents share a band and this leaves several classes, the documents of
+different classes are compared with each other too, in blocks of bounded size
+that return no more links than it takes to join the classes. Equal texts are
 one document throughout, so large groups of copies cost nothing.
 """
 
@@ -32,6 +35,8 @@ BANDS, BAND_SIZE = 32, 4
 COORDINATES = BANDS * BAND_SIZE
 #: Bytes of text turned into signatures at once.
 CHUNK = 4_000_000
+#: Bytes of text, on average, of a block of documents that are compared with each other.
+BLOCK = 8_000_000
 
 
 def regions(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +101,7 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
 
 
 def banded(docs: DataFrame) -> DataFrame:
-    """doc, digest and bands of documents (doc, digest, text)."""
+    """doc, digest, size in bytes and bands of documents (doc, digest, text)."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,10 +113,10 @@ def banded(docs: DataFrame) -> DataFrame:
                     bands, worded = band_names(texts.slice(a, b - a))
                     edges = pa.array(np.arange(0, (b - a + 1) * BANDS, BANDS, dtype=np.int32))
                     column = pa.ListArray.from_arrays(edges, pa.array(bands.reshape(-1)))
-                    part = pa.RecordBatch.from_arrays([batch.column("doc").slice(a, b - a), batch.column("digest").slice(a, b - a), column], ["doc", "digest", "bands"])
+                    part = pa.RecordBatch.from_arrays([batch.column("doc").slice(a, b - a), batch.column("digest").slice(a, b - a), pa.array(sizes[a:b]), column], ["doc", "digest", "size", "bands"])
                     yield part.filter(pa.array(worded))
 
-    return docs.mapInArrow(signed, "doc long, digest binary, bands array<long>")
+    return docs.mapInArrow(signed, "doc long, digest binary, size long, bands array<long>")
 
 
 def verified(pairs: DataFrame, least: float) -> DataFrame:
@@ -130,6 +135,53 @@ def verified(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
 
 
+def joined_classes(block: pa.Table, least: float) -> list[tuple[int, int]]:
+    """Pairs of classes that similar documents of one band join, without those that earlier pairs imply.
+
+    Rows have band, one, two, part, class, bands and text. A pair of documents
+    is compared in the first band that they share, and there in the block of
+    their two parts.
+    """
+    owner, names = regions(block.column("text").combine_chunks())
+    sets = np.split(names, np.searchsorted(owner, np.arange(1, len(block))))
+    sizes = np.array([len(s) for s in sets])
+    bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(block), BANDS)
+    part, group = block.column("part").to_numpy(), block.column("class").to_numpy().copy()
+    place = int(np.argmax(bands[0] == block.column("band")[0].as_py()))
+    within = block.column("one")[0] == block.column("two")[0]
+    found = []
+    for i in range(len(block) - 1):
+        rest = slice(i + 1, None)
+        asked = (group[rest] != group[i]) & ~(bands[rest, :place] == bands[i, :place]).any(axis=1)
+        asked &= np.minimum(sizes[rest], sizes[i]) >= least * np.maximum(sizes[rest], sizes[i])
+        if not within:
+            asked &= part[rest] != part[i]
+        for j in np.flatnonzero(asked) + i + 1:
+            if group[i] != group[j] and similarity((None, sets[i]), (None, sets[j])) >= least:
+                found.append((int(group[i]), int(group[j])))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def missed_links(meetings: DataFrame, classes: DataFrame, texts: DataFrame, bands: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of classes that belong together by documents that met neither end of their bands.
+
+    In a band of up to three documents every document has met every other.
+    """
+    crowds = meetings.where("n > 3").join(classes, "doc", "left").select("band", "doc", "parts", F.coalesce("class", "doc").alias("class"))
+    divided = crowds.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("band")
+    parted = crowds.join(divided, "band", "left_semi").withColumn("part", F.pmod(F.xxhash64("doc"), "parts"))
+    sided = parted.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    placed = sided.select("doc", "band", "class", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+
+    def joined(block: pa.Table) -> pa.Table:
+        pairs = np.array(joined_classes(block, least), np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    members = placed.join(texts.join(bands.select("doc", "bands"), "doc"), "doc")
+    return members.groupBy("band", "one", "two").applyInArrow(joined, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """For each document in a link (a, b) the smallest document it is connected with: doc, class."""
     links = links.union(links.select("b", "a")).distinct().checkpoint()
@@ -160,10 +212,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     content = F.coalesce(F.col(text), F.lit(""))
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.unhex(F.md5(content.cast("binary"))).alias("digest"), content.alias("text"))
 
-    banded(docs).groupBy("digest").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")).select("doc", "bands").write.parquet(f"{folder}/bands")
-    bands = spark.read.parquet(f"{folder}/bands").select("doc", F.explode("bands").alias("band"))
-    meeting = bands.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    met = bands.join(meeting, "band").select(F.col("doc").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    first = [F.first(c).alias(c) for c in ("size", "bands")]
+    banded(docs).groupBy("digest").agg(F.min("doc").alias("doc"), *first).drop("digest").write.parquet(f"{folder}/bands")
+    signed = spark.read.parquet(f"{folder}/bands")
+    bands = signed.select("doc", "size", F.explode("bands").alias("band"))
+    parts = (F.floor(F.sum("size") / BLOCK) + 1).alias("parts")
+    meeting = bands.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("doc").alias("n"), parts).where("low < high")
+    bands.drop("size").join(meeting, "band").write.parquet(f"{folder}/meetings")
+    meetings = spark.read.parquet(f"{folder}/meetings")
+    met = meetings.select(F.col("doc").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().write.parquet(f"{folder}/pairs")
 
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -174,6 +231,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     verified(pairs.join(sided("a"), "a").join(sided("b"), "b"), least).write.parquet(f"{folder}/links")
 
     classes = components(spark.read.parquet(f"{folder}/links"))
+    missed_links(meetings, classes, texts, signed, least).write.parquet(f"{folder}/missed")
+    wider = components(spark.read.parquet(f"{folder}/missed")).select(F.col("doc").alias("class_id"), F.col("class").alias("wider"))
     firsts = docs.groupBy("digest").agg(F.min("doc").alias("first"))
     first_classes = firsts.join(classes, firsts["first"] == classes.doc, "left").select("digest", F.coalesce("class", "first").alias("class_id"))
+    first_classes = first_classes.join(wider, "class_id", "left").select("digest", F.coalesce("wider", "class_id").alias("class_id"))
     return docs.select("doc", "digest").join(first_classes, "digest").select(F.col("doc").alias(key), "class_id")

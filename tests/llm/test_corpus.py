@@ -64,9 +64,23 @@ def test_repeats_equal_brute_force(spark):
     assert recompression.remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def versions_of_one_text(count, seed=3):
+    """Texts that differ from each other by about as much as near-duplicates may."""
+    r = random.Random(seed)
+    base = [f"w{r.randrange(5000)}" for _ in range(300)]
+    versions = [list(base) for _ in range(count)]
+    for version in versions:
+        for _ in range(r.randint(4, 5)):
+            version[r.randrange(300)] = f"w{r.randrange(5000)}"
+    return [" ".join(v) for v in versions]
+
+
+@pytest.mark.parametrize("block", [dart_minhash.BLOCK, 30_000])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(dart_minhash, "BLOCK", block)
     texts = made_up_texts()
     texts += [" ".join(texts[k].split()[:-2]) for k in (5, 10, 15)]
+    texts += versions_of_one_text(80)
     sets = []
     for text in texts:
         w = (text or "").split()
