@@ -25,10 +25,14 @@ FeatureAccessor = Callable[[str], Column]
 
 @dataclass(frozen=True)
 class LogLinearModel:
-    """Poisson log-linear model: expected count = exp(intercept + sum of coef * feature)."""
+    """Poisson log-linear model: expected count = exp(intercept + sum of coef * feature).
+
+    Features named in ``logged`` enter as ln(1 + feature).
+    """
 
     intercept: float
     coefficients: Mapping[str, float] = field(default_factory=dict)
+    logged: Sequence[str] = ()
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -37,7 +41,8 @@ class LogLinearModel:
     def log_mean(self, get: FeatureAccessor) -> Column:
         out = F.lit(float(self.intercept))
         for name, b in self.coefficients.items():
-            out = out + F.lit(float(b)) * get(name).cast("double")
+            value = get(name).cast("double")
+            out = out + F.lit(float(b)) * (F.log1p(value) if name in self.logged else value)
         return out
 
 

@@ -8,7 +8,7 @@ import pytest
 from pedalcast.plans import reference_sql, reference_sql_names
 from tests.compare import assert_same, duckdb_over
 
-PLAN_MODULES = ["marts", "weather", "ingest", "quality", "features", "promotion", "evaluation", "forecast"]
+PLAN_MODULES = ["marts", "weather", "ingest", "quality", "features", "promotion", "evaluation", "forecast", "stations"]
 
 
 def job(name):
