@@ -23,6 +23,8 @@ FACT_COLUMNS = ("batch", "ride_id", "rideable_type", "started_at")
 # would read a batch such as '202009' back as a number).
 FACT_SCHEMA = "ride_id string, rideable_type string, started_at timestamp_ntz, batch string"
 
+LEDGER_SCHEMA = "archive_name string, batch string, rows_loaded long, committed_at timestamp_ntz"
+
 
 def trip_batches(file_names: DataFrame, col: str = "source_file") -> DataFrame:
     """Distinct landed file names that are trip batches, with their batch name."""
@@ -123,6 +125,10 @@ def append_ledger(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def monthly_before_after(fact: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
     """Monthly marts without the batch's rows and with all rows, from one scan.
 

@@ -41,6 +41,12 @@ def table_checks(df: DataFrame, table: str, checks: Sequence[tuple[str, str, Col
     return _stack(df.agg(*aggs), table, specs)
 
 
+def counted_checks(groups: DataFrame, table: str, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Run checks given as (column_name, rule, failing rows in a group) on a table of pre-counted groups."""
+    aggs = [F.sum(failing).alias(f"_f{i}") for i, (_, _, failing) in enumerate(checks)]
+    return _stack(groups.agg(*aggs), table, [(col, rule, f"_f{i}") for i, (col, rule, _) in enumerate(checks)])
+
+
 def not_null(table: str, df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Rows where a column is NULL fail; NaN is a value here."""
     return table_checks(df, table, [(c, "not_null", F.col(c).isNull()) for c in columns])

@@ -59,6 +59,17 @@ def modelled_types(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("rideable_type").isin(*TYPE_CODES.keys()))
 
 
+def ride_groups(fact: DataFrame) -> DataFrame:
+    """Rows per (day, rideable_type label), and those among them without a ride_id.
+
+    One small table from one scan of the fact: marts and table checks both
+    derive from it.
+    """
+    return fact.groupBy(F.to_date("started_at").alias("day"), "rideable_type").agg(
+        F.count(F.lit(1)).alias("rides"), F.count_if(F.col("ride_id").isNull()).alias("without_id")
+    )
+
+
 def stage_trips(fact: DataFrame) -> DataFrame:
     """Typed staged trips with calendar columns and the type code."""
     ts = F.col("started_at")

@@ -16,22 +16,16 @@ from pyspark.sql import functions as F
 from pedalcast.operators import ingest as I
 from pedalcast.operators import weather as W
 from pedalcast.operators.quality import require_passed
-from pedalcast.operators.staging import batch_name, is_trip_file
+from pedalcast.operators.staging import batch_name, is_trip_file, stage_trips, stage_weather
 from pedalcast.operators.staging import current_weather as newest_weather
 from pedalcast.plans.marts import fact
-from pedalcast.plans.quality import build_marts, full_report
-from pedalcast.session import ensure_checkpoint_dir
+from pedalcast.plans.quality import build_marts, full_report, saved_ride_groups
+from pedalcast.session import run_folder
 from pedalcast.sources import archives as A
 from pedalcast.sources import csv_files as C
 from pedalcast.sources import tables as T
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's tables, under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/pedalcast-runs/{name}-{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
 def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive names found in each listing page, in body order."""
     return A.listing_names(T.bucket_listings(spark, data_dir))
@@ -66,9 +60,21 @@ def batch_snapshot(spark: SparkSession, data_dir: str, batches=None, snapshot_pa
     return I.write_snapshot_if_absent(spark, rows, path, overwrite)
 
 
-def batch_commit(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Ledger rows for loaded batches that are not committed yet."""
-    return I.ledger_rows(fact(spark, data_dir), T.processed_files(spark, data_dir), run_time)
+def known_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> DataFrame:
+    """Committed archives and batches: those of ``ledger`` and those that earlier runs appended at ``path``."""
+    known = ledger.select("archive_name", "batch")
+    if C.exists(spark, path):
+        known = known.unionByName(I.read_ledger(spark, path).select("archive_name", "batch"))
+    return known
+
+
+def batch_commit(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None, ledger_path: str | None = None) -> DataFrame:
+    """Append the loaded batches that are not committed yet to the ledger; return the rows appended."""
+    path = ledger_path or f"{run_folder(spark, 'ledger')}/processed_files"
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    known = known_ledger(spark, T.processed_files(spark, data_dir), path)
+    I.append_ledger(I.ledger_rows(fact(spark, data_dir), known, run_time), path)
+    return I.read_ledger(spark, path).where(F.col("committed_at") == F.lit(run_time).cast("timestamp_ntz"))
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
@@ -127,8 +133,8 @@ def read_exports(spark: SparkSession, paths: dict[str, str], marts: dict[str, Da
 def mart_export_tsv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the three marts as ordered tab-separated files; return what was written."""
     out = folder or run_folder(spark, "export")
-    f, w = fact(spark, data_dir), newest_weather(T.weather_days(spark, data_dir))
-    marts = build_marts(f, w)
+    w = newest_weather(T.weather_days(spark, data_dir))
+    marts = build_marts(saved_ride_groups(fact(spark, data_dir)), w)
     paths = export_marts(marts, out)
     return read_exports(spark, paths, marts)
 
@@ -137,13 +143,14 @@ def mart_refresh(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Rebuild the three mart tables from fact and weather, check them, summarise them."""
     out = folder or run_folder(spark, "marts")
     f, w = fact(spark, data_dir), newest_weather(T.weather_days(spark, data_dir))
-    f.createOrReplaceTempView("stg_trips")
-    w.createOrReplaceTempView("stg_weather_daily")
-    built = build_marts(f, w)
+    stage_trips(f).createOrReplaceTempView("stg_trips")
+    stage_weather(w).createOrReplaceTempView("stg_weather_daily")
+    groups = saved_ride_groups(f)
+    built = build_marts(groups, w)
     for name, df in built.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     tables = {name: spark.read.parquet(f"{out}/{name}") for name in built}
-    full_report(f, w, tables).write.mode("overwrite").parquet(f"{out}/checks")
+    full_report(groups, w, tables).write.mode("overwrite").parquet(f"{out}/checks")
     return mart_summary(tables)
 
 
@@ -186,8 +193,12 @@ def monthly_run(
     rebuild the marts -> table checks -> export -> ledger append. A failed
     check skips export and the ledger commit (or raises with
     ``strict_checks``); the fact append stays, and the next run reloads the
-    same batches in place.
+    same batches in place. Archives that an earlier run committed to the
+    warehouse's ledger are not loaded again; a warehouse without a fact first
+    gets the batches that ``ledger`` names.
     """
+    ledger_path = f"{warehouse}/processed_files"
+    ledger = known_ledger(spark, ledger, ledger_path)
     new = A.new_archives(listings, ledger)
     members = A.choose_members(entries.join(new, "archive_name", "left_semi")).cache()
     corrupt = members.where(F.col("status") == "corrupt").select("archive_name").limit(20).collect()
@@ -200,6 +211,9 @@ def monthly_run(
     # The run's archives are a handful of names: a bounded broadcast.
     rows = landed_rows.join(F.broadcast(loadable.withColumnRenamed("csv_name", "source_file")), "source_file")
     fact_path = f"{warehouse}/trip_fact"
+    if not C.exists(spark, fact_path):
+        committed = ledger.select(F.replace("archive_name", F.lit(".zip"), F.lit(".csv")).alias("source_file")).distinct()
+        I.write_fact(I.fact_projection(landed_rows.join(committed, "source_file", "left_semi")), fact_path)
     new_fact = I.fact_projection(rows)
     I.write_fact(new_fact, fact_path)
     fact_all = I.read_fact(spark, fact_path)
@@ -212,28 +226,19 @@ def monthly_run(
     weather.write.mode("overwrite").parquet(weather_path)
     weather = spark.read.parquet(weather_path)
 
-    built = build_marts(fact_all, weather)
+    groups = saved_ride_groups(fact_all)
+    built = build_marts(groups, weather)
     for name, df in built.items():
         df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
     tables = {name: spark.read.parquet(f"{warehouse}/{name}") for name in built}
-    report = full_report(fact_all, weather, tables)
+    report = full_report(groups, weather, tables)
     report.write.mode("overwrite").parquet(f"{warehouse}/checks")
     passed = spark.read.parquet(f"{warehouse}/checks").where("table_name = 'all'").first()["passed"]
 
-    per_archive = rows.groupBy("archive_name", "source_file").agg(F.count(F.lit(1)).alias("_n"))
-    loaded = per_archive.select(
-        "archive_name",
-        F.when(is_trip_file(), batch_name()).alias("batch"),
-        F.col("_n"),
-    )
-    result = (
-        loadable.select("archive_name")
-        .join(loaded, "archive_name", "left")
-        .select(
-            "archive_name",
-            "batch",
-            F.when(F.col("batch").isNull(), F.lit(0)).otherwise(F.coalesce("_n", F.lit(0))).cast("long").alias("rows_loaded"),
-        )
+    per_archive = rows.groupBy("archive_name").agg(F.count(F.lit(1)).alias("_n"))
+    named = loadable.select("archive_name", F.when(is_trip_file("csv_name"), batch_name("csv_name")).alias("batch"))
+    result = named.join(per_archive, "archive_name", "left").select(
+        "archive_name", "batch", F.when(F.col("batch").isNull(), 0).otherwise(F.coalesce("_n", F.lit(0))).cast("long").alias("rows_loaded")
     )
     if not passed:
         if strict_checks:
@@ -247,7 +252,7 @@ def monthly_run(
         "rows_loaded",
         (F.lit(run_time).cast("timestamp_ntz") if run_time else F.localtimestamp()).alias("committed_at"),
     )
-    I.append_ledger(commit, f"{warehouse}/processed_files")
+    I.append_ledger(commit, ledger_path)
     return result
 
 

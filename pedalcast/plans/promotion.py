@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators import promotion as P
-from pedalcast.plans.ingest import run_folder
+from pedalcast.session import run_folder
 from pedalcast.sources import tables as T
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import marts as M
 from pedalcast.operators import quality as Q
-from pedalcast.operators.staging import stage_trips, type_code
+from pedalcast.operators.staging import modelled_types, ride_groups, type_code
 from pedalcast.plans.marts import current_weather, fact
+from pedalcast.session import run_folder
 
-FACT_REQUIRED = ("ride_id", "rideable_type", "started_at")
 WEATHER_REQUIRED = ("weather_date", "temperature_2m_mean", "precipitation_sum", "rain_sum", "snowfall_sum", "weather_code")
-STAGED_REQUIRED = ("ride_id", "rideable_type_code")
 MART_REQUIRED = {
     "mart_weekly": ("rides", "rides_lastweek", "rides_2weeks_ago"),
     "mart_monthly": ("rides", "rides_lastmonth", "rides_2months_ago"),
@@ -27,38 +26,47 @@ ACCEPTED_CODES = (1, 2)
 HISTORY_NEEDS = {"day": (365, 90), "week": (52, 0), "month": (12, 0)}
 
 
-def not_null_report(fact_rows: DataFrame, weather: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
-    """The nineteen not-null checks over fact, weather, staged trips and marts."""
+def saved_ride_groups(fact_rows: DataFrame) -> DataFrame:
+    """The fact's ride groups, written once so that no check or mart scans the fact again."""
+    spark = fact_rows.sparkSession
+    path = run_folder(spark, "ride-groups")
+    ride_groups(fact_rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def not_null_report(groups: DataFrame, weather: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    """The nineteen not-null checks over fact, weather, staged trips and marts; ``groups`` are the fact's ride groups."""
+    rides, label = F.col("rides"), F.col("rideable_type")
+    in_fact = {"ride_id": F.col("without_id"), "rideable_type": F.when(label.isNull(), rides), "started_at": F.when(F.col("day").isNull(), rides)}
+    in_staged = {"ride_id": F.col("without_id"), "rideable_type_code": F.when(type_code().isNull(), rides)}
     parts = [
-        Q.not_null("fact", fact_rows, FACT_REQUIRED),
+        Q.counted_checks(groups, "fact", [(c, "not_null", failing) for c, failing in in_fact.items()]),
         Q.not_null("weather", weather, WEATHER_REQUIRED),
-        Q.not_null("staged", stage_trips(fact_rows), STAGED_REQUIRED),
+        Q.counted_checks(modelled_types(groups), "staged", [(c, "not_null", failing) for c, failing in in_staged.items()]),
     ]
     parts += [Q.not_null(name, marts[name], cols) for name, cols in MART_REQUIRED.items()]
     return Q.union_checks(parts)
 
 
-def accepted_report(fact_rows: DataFrame, values=ACCEPTED_CODES) -> DataFrame:
+def accepted_report(groups: DataFrame, values=ACCEPTED_CODES) -> DataFrame:
     """Type codes of fact rows (NULL for unknown labels) are in ``values``."""
-    coded = fact_rows.select(type_code().alias("rideable_type_code"))
-    return Q.accepted_values("staged", coded, "rideable_type_code", values)
+    return Q.counted_checks(groups, "staged", [("rideable_type_code", "accepted_values", F.when(~type_code().isin(list(values)), F.col("rides")))])
 
 
 def expression_report(weather: DataFrame) -> DataFrame:
     return Q.at_least("weather", weather, NON_NEGATIVE, 0)
 
 
-def full_report(fact_rows: DataFrame, weather: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+def full_report(groups: DataFrame, weather: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """All 23 table checks plus the verdict row."""
     return Q.with_summary(
-        Q.union_checks(
-            [not_null_report(fact_rows, weather, marts), accepted_report(fact_rows), expression_report(weather)]
-        )
+        Q.union_checks([not_null_report(groups, weather, marts), accepted_report(groups), expression_report(weather)])
     )
 
 
-def build_marts(fact_rows: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
-    counts = M.daily_counts(fact_rows)
+def build_marts(groups: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+    """The three marts from the fact's ride groups."""
+    counts = modelled_types(groups).select("day", type_code().alias("rideable_type"), "rides")
     return {
         "mart_daily": M.mart_daily(counts, weather),
         "mart_weekly": M.mart_weekly(counts, weather),
@@ -71,13 +79,13 @@ def build_marts(fact_rows: DataFrame, weather: DataFrame) -> dict[str, DataFrame
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts in the nineteen required columns."""
-    f, w = fact(spark, data_dir), current_weather(spark, data_dir)
-    return not_null_report(f, w, build_marts(f, w))
+    groups, w = saved_ride_groups(fact(spark, data_dir)), current_weather(spark, data_dir)
+    return not_null_report(groups, w, build_marts(groups, w))
 
 
 def check_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged type code is 1 or 2."""
-    return accepted_report(fact(spark, data_dir))
+    return accepted_report(ride_groups(fact(spark, data_dir)))
 
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +95,8 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All table checks of a run with the verdict that gates export and training."""
-    f, w = fact(spark, data_dir), current_weather(spark, data_dir)
-    return full_report(f, w, build_marts(f, w))
+    groups, w = saved_ride_groups(fact(spark, data_dir)), current_weather(spark, data_dir)
+    return full_report(groups, w, build_marts(groups, w))
 
 
 def check_history(spark: SparkSession, data_dir: str, grain: str | None = None, as_of: dt.date | None = None) -> DataFrame:

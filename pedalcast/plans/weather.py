@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pedalcast.operators import weather as W
 from pedalcast.operators.staging import modelled_types
 from pedalcast.plans.marts import current_weather, fact
+from pedalcast.session import run_folder
 from pedalcast.sources import tables as T
 
 
@@ -27,21 +28,29 @@ def weather_forecast_flatten(spark: SparkSession, data_dir: str, as_of=None, day
     return W.flatten_forecast(T.weather_payloads(spark, data_dir), as_of, days)
 
 
-def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather table after applying every load in fetch order, keyed by date."""
+def new_snapshot(spark: SparkSession, weather: DataFrame, path: str | None) -> DataFrame:
+    """Write a weather table to a folder of its own and return it; older snapshots stay readable."""
+    path = path or f"{run_folder(spark, 'weather')}/weather_daily"
+    weather.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def weather_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The weather table after applying every load in fetch order, keyed by date, as a new snapshot."""
     loads = T.weather_days(spark, data_dir)
-    return W.newest_per_date(loads.where(F.col("weather_date").isNotNull()), ["fetched_at"])
+    return new_snapshot(spark, W.newest_per_date(loads.where(F.col("weather_date").isNotNull()), ["fetched_at"]), path)
 
 
-def weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current weather refreshed from the archived payloads over the trip date range."""
+def weather_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Current weather refreshed from the archived payloads over the trip date range, as a new snapshot."""
     bounds = fact(spark, data_dir).agg(
         F.min(F.to_date("started_at")).alias("first_day"), F.max(F.to_date("started_at")).alias("last_day")
     )
     b = bounds.first()
     if b is None or b["first_day"] is None:
-        return current_weather(spark, data_dir)
-    return W.refresh_from_payloads(current_weather(spark, data_dir), T.weather_payloads(spark, data_dir), b["first_day"], b["last_day"])
+        return new_snapshot(spark, current_weather(spark, data_dir), path)
+    fresh = W.refresh_from_payloads(current_weather(spark, data_dir), T.weather_payloads(spark, data_dir), b["first_day"], b["last_day"])
+    return new_snapshot(spark, fresh, path)
 
 
 def climatology(spark: SparkSession, data_dir: str) -> DataFrame:

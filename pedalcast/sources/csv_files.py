@@ -42,6 +42,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
     """Paths of the files in ``folder`` whose names end with ``suffix``."""
     hpath, fs = _hadoop_fs(spark, folder)
@@ -124,8 +129,7 @@ def load_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     A stray 'Unnamed: 0' index column is dropped. A missing file, or one with
     a header but no rows, raises instead of giving an empty result.
     """
-    hpath, fs = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
+    if not exists(spark, path):
         raise FileNotFoundError(f"no exported file at {path}")
     raw = spark.read.option("sep", "\t").option("header", True).csv(path)
     if "Unnamed: 0" in raw.columns:
