@@ -37,6 +37,8 @@ COORDINATES = BANDS * BAND_SIZE
 CHUNK = 4_000_000
 #: Bytes of text, on average, of a block of documents that are compared with each other.
 BLOCK = 8_000_000
+#: Bytes that each document of a block counts for beside its text: no more than a thousand short ones meet.
+COST = 8_000
 
 
 def regions(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +218,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     banded(docs).groupBy("digest").agg(F.min("doc").alias("doc"), *first).drop("digest").write.parquet(f"{folder}/bands")
     signed = spark.read.parquet(f"{folder}/bands")
     bands = signed.select("doc", "size", F.explode("bands").alias("band"))
-    parts = (F.floor(F.sum("size") / BLOCK) + 1).alias("parts")
+    parts = (F.floor(F.sum(F.col("size") + COST) / BLOCK) + 1).alias("parts")
     meeting = bands.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("doc").alias("n"), parts).where("low < high")
     bands.drop("size").join(meeting, "band").write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
