@@ -269,9 +269,3 @@ def total_series(counts: DataFrame, grain: str) -> DataFrame:
     """Regular series of total rides of both types (period, y)."""
     totals = roll_up(counts, grain).withColumnRenamed("rides", "y").withColumn("_one", F.lit(1))
     return regularize(totals, ["_one"], grain).drop("_one")
-
-
-def first_row_per_series(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """First row of each series under an explicit order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
