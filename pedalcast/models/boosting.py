@@ -13,17 +13,18 @@ Two shapes share the split finder:
 * ``fit_pooled``: one model over a large table. Each tree level is one Spark
   aggregation of gradient and hessian sums per (node, feature, bin); only
   these histograms (nodes x features x bins) reach the driver.
-* ``fit_arrays``: the same algorithm in NumPy for one task, used to run many
-  independent fits (settings x folds) of a bounded table in parallel.
+* ``fit_arrays``: the same algorithm in NumPy for one task, used for marts and
+  to run many independent fits (settings x folds) of a mart in parallel.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,7 @@ def fit_arrays(X: np.ndarray, y: np.ndarray, features: Sequence[str], p: BoostPa
     edges = edges or [quantile_edges(X[:, j], p.n_bins) for j in range(m)]
     bins = np.stack([np.searchsorted(edges[j], X[:, j], side="right") for j in range(m)], axis=1) if m else np.zeros((n, 0), int)
     nb = max((len(e) + 1 for e in edges), default=1)
+    cells = bins + np.arange(m) * nb
     base = math.log(max(float(np.mean(y)), 1e-9))
     Fx = np.full(n, base)
     trees = []
@@ -114,10 +116,8 @@ def fit_arrays(X: np.ndarray, y: np.ndarray, features: Sequence[str], p: BoostPa
         for _depth in range(p.max_depth):
             nxt = []
             for node, idx in frontier:
-                G = np.zeros((m, nb)); H = np.zeros((m, nb))
-                for j in range(m):
-                    G[j] = np.bincount(bins[idx, j], weights=g[idx], minlength=nb)
-                    H[j] = np.bincount(bins[idx, j], weights=h[idx], minlength=nb)
+                mine = cells[idx].ravel()
+                G, H = (np.bincount(mine, weights=np.repeat(v[idx], m), minlength=m * nb).reshape(m, nb) for v in (g, h))
                 s = best_split(G, H, p)
                 if s is None or s[2] >= len(edges[s[1]]):
                     continue
@@ -182,80 +182,128 @@ def staged_log_outputs(ens: TreeEnsemble, X: np.ndarray, sizes: Sequence[int]) -
 # ----------------------------------------------------------------- pooled ---
 
 
-def fit_pooled(rows: DataFrame, features: Sequence[str], label: str, p: BoostParams, checkpoint_every: int = 10) -> TreeEnsemble:
+def binned(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[np.ndarray]) -> DataFrame:
+    """Per row the bin of each feature (how many edges are no larger) and the label: bins, y."""
+    feats = list(features)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bins = np.stack([np.searchsorted(e, pdf[f].to_numpy(float), side="right") for e, f in zip(edges, feats)], axis=1)
+            yield pd.DataFrame({"bins": list(bins.astype(np.int32)), "y": pdf["_label"].to_numpy(float)})
+
+    values = rows.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("_label"))
+    return values.mapInPandas(run, "bins array<int>, y double")
+
+
+def fit_pooled(rows: DataFrame, features: Sequence[str], label: str, p: BoostParams) -> TreeEnsemble:
     """Fit one ensemble over a table of any size with Spark aggregations.
 
     Bin edges come from approximate quantiles; each tree level aggregates
     (node, feature, bin) gradient and hessian sums with a map-side partial
-    aggregation, and the row state (score, node) is checkpointed to the
-    shared checkpoint folder every few trees to keep plans short.
+    aggregation. The rows' scores are checkpointed to the shared folder after
+    every tree, so neither a level nor a lost executor replays earlier trees.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(rows.sparkSession)
     feats = list(features)
     qs = [i / p.n_bins for i in range(1, p.n_bins)]
-    edge_row = rows.agg(*[F.percentile_approx(F.col(f).cast("double"), qs, 10000).alias(f"e{j}") for j, f in enumerate(feats)]).first()
-    edges = [np.unique(np.array(edge_row[f"e{j}"] or [], dtype=float)) for j in range(len(feats))]
-    def bin_of(j: int, f: str):
-        x = F.col(f).cast("double")
-        arr = F.array(*[F.lit(float(e)) for e in edges[j]]) if len(edges[j]) else F.array().cast("array<double>")
-        return F.size(F.filter(arr, lambda e: e <= x))
-
-    bin_cols = [bin_of(j, f) for j, f in enumerate(feats)]
-    mean_y = rows.agg(F.avg(F.col(label).cast("double"))).first()[0] or 1e-9
-    base = math.log(max(float(mean_y), 1e-9))
-    state = rows.select(F.array(*bin_cols).alias("bins"), F.col(label).cast("double").alias("y"), F.lit(base).alias("F")).checkpoint()
+    first = rows.agg(
+        F.avg(F.col(label).cast("double")).alias("mean"),
+        *[F.percentile_approx(F.col(f).cast("double"), qs, 10000).alias(f"e{j}") for j, f in enumerate(feats)],
+    ).first()
+    edges = [np.unique(np.array(first[f"e{j}"] or [], dtype=float)) for j in range(len(feats))]
+    base = math.log(max(float(first["mean"] or 0), 1e-9))
+    state = binned(rows, feats, label, edges).withColumn("F", F.lit(base)).checkpoint()
     trees = []
     nb = max((len(e) + 1 for e in edges), default=1)
-    for t in range(p.n_trees):
+    for _ in range(p.n_trees):
         data = state.withColumn("g", F.exp("F") - F.col("y")).withColumn("h", F.exp(F.col("F") + p.max_delta)).withColumn("node", F.lit(0))
         tb = _TreeBuilder()
-        tb.add(0.0)
-        frontier = [0]
-        for _depth in range(p.max_depth + 1):
+        frontier = [tb.add(0.0)]
+        for depth in range(p.max_depth):
             hist = (
                 data.where(F.col("node").isin(frontier))
                 .select("node", F.posexplode("bins").alias("f", "b"), "g", "h")
                 .groupBy("node", "f", "b").agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
-                .collect()
+                .toPandas()
             )
-            per_node: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-            for r in hist:
-                G, H = per_node.setdefault(r.node, (np.zeros((len(feats), nb)), np.zeros((len(feats), nb))))
-                G[r.f, r.b] += r.G; H[r.f, r.b] += r.H
-            splits = {}
-            for node in frontier:
-                if node not in per_node:
-                    continue
-                G, H = per_node[node]
-                tb.cover[node] = float(H[0].sum())
-                s = best_split(G, H, p) if _depth < p.max_depth else None
+            place = np.searchsorted(frontier, hist["node"]), hist["f"], hist["b"]
+            G, H = np.zeros((2, len(frontier), len(feats), nb))
+            G[place], H[place] = hist["G"], hist["H"]
+            if depth == 0:
+                tb.cover[0] = float(H[0, 0].sum())
+                tb.value[0] = leaf_value(float(G[0, 0].sum()), tb.cover[0], p)
+            route, children = F.col("node"), []
+            for node, g, h in zip(frontier, G, H):
+                s = best_split(g, h, p)
                 if s is None or s[2] >= len(edges[s[1]]):
-                    tb.value[node] = leaf_value(float(G[0].sum()), float(H[0].sum()), p)
                     continue
                 _, f, b = s
-                l = tb.add(float(H[f, : b + 1].sum())); r = tb.add(float(H[f, b + 1 :].sum()))
-                tb.feature[node], tb.threshold[node], tb.left[node], tb.right[node] = f, float(edges[f][b]), l, r
-                splits[node] = (f, b, l, r)
-            if not splits:
+                sides = []
+                for part in (slice(None, b + 1), slice(b + 1, None)):
+                    sides.append(tb.add(float(h[f, part].sum())))
+                    tb.value[sides[-1]] = leaf_value(float(g[f, part].sum()), tb.cover[sides[-1]], p)
+                tb.feature[node], tb.threshold[node], tb.value[node] = f, float(edges[f][b]), 0.0
+                tb.left[node], tb.right[node] = sides
+                route = F.when(F.col("node") == node, F.when(F.col("bins")[f] <= b, sides[0]).otherwise(sides[1])).otherwise(route)
+                children += sides
+            if not children:
                 break
-            route = F.col("node")
-            for node, (f, b, l, r) in splits.items():
-                route = F.when(F.col("node") == node, F.when(F.col("bins")[f] <= b, l).otherwise(r)).otherwise(route)
-            data = data.withColumn("node", route)
-            frontier = [c for (_, _, l, r) in splits.values() for c in (l, r)]
+            data, frontier = data.withColumn("node", route), children
         tree = tb.tree()
         trees.append(tree)
-        leaf_of = F.lit(0.0)
-        for i in range(len(tree.feature)):
-            if tree.left[i] < 0:
-                leaf_of = F.when(F.col("node") == i, F.lit(tree.value[i])).otherwise(leaf_of)
-        state = data.select("bins", "y", (F.col("F") + leaf_of).alias("F"))
-        if (t + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
+        values = F.array(*[F.lit(v) for v in tree.value])
+        state = data.select("bins", "y", (F.col("F") + values[F.col("node")]).alias("F")).checkpoint()
     return TreeEnsemble(tuple(feats), tuple(trees), base)
 
 
+def fit_in_task(rows: DataFrame, features: Sequence[str], label: str, p: BoostParams) -> TreeEnsemble:
+    """Fit one ensemble in a single task, for tables as small as a mart of vehicle types; ``fit_pooled`` takes larger ones."""
+    feats = list(features)
+    parts = [field.name for field in fields(Tree)]
+    kinds = {"feature": "int", "left": "int", "right": "int"}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ens = fit_arrays(pdf[feats].to_numpy(float), pdf["_label"].to_numpy(float), feats, p)
+        return pd.DataFrame([(i, ens.base, *(list(getattr(t, part)) for part in parts)) for i, t in enumerate(ens.trees)], columns=["tree", "base", *parts])
+
+    values = rows.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("_label"))
+    schema = ", ".join(["tree int, base double", *(f"`{part}` array<{kinds.get(part, 'double')}>" for part in parts)])
+    trees = sorted(values.groupBy().applyInPandas(run, schema).collect(), key=lambda r: r.tree)
+    if not trees:
+        raise ValueError("boosted trees need training rows")
+    return TreeEnsemble(tuple(feats), tuple(Tree(*(tuple(r[part]) for part in parts)) for r in trees), trees[0].base)
+
+
+def score_settings(rows: DataFrame, features: Sequence[str], label: str, settings: Sequence[tuple[int, float, float]], sizes: Sequence[int]) -> DataFrame:
+    """Fit each (depth, rate, least child weight) on every fold of ``rows`` and score its first k trees, k in ``sizes``.
+
+    ``rows`` has fold and role (train or test) beside features and label, and
+    must be small enough for one task per fold, as a mart is: its rows are
+    bounded by periods and vehicle types. Every fit is a group of its own. r2
+    and rmse are null if a fold lacks a side; r2 also if its test labels are all equal.
+    """
+    feats = list(features)
+    grid = F.array(*[F.struct(F.lit(d).alias("max_depth"), F.lit(float(r)).alias("learning_rate"), F.lit(float(w)).alias("min_child_weight")) for d, r, w in settings])
+    keys = ["max_depth", "learning_rate", "min_child_weight", "fold"]
+    values = [F.col(f).cast("double").alias(f) for f in feats]
+    spread = rows.select("fold", "role", *values, F.col(label).cast("double").alias("_label"), F.explode(grid).alias("s")).select("*", "s.*").drop("s")
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        X, y, train = pdf[feats].to_numpy(float), pdf["_label"].to_numpy(float), (pdf["role"] == "train").to_numpy()
+        r2, rmse = dict.fromkeys(sizes), dict.fromkeys(sizes)
+        if train.any() and not train.all():
+            ens = fit_arrays(X[train], y[train], feats, BoostParams(max_depth=int(key[0]), n_trees=max(sizes), learning_rate=key[1], min_child_weight=key[2]))
+            for k, log_mean in staged_log_outputs(ens, X[~train], sizes).items():
+                mse = float(np.mean((y[~train] - np.exp(log_mean)) ** 2))
+                rmse[k], spread_of_y = mse**0.5, float(np.var(y[~train]))
+                r2[k] = 1 - mse / spread_of_y if spread_of_y > 0 else None
+        return pd.DataFrame([(*key, k, r2[k], rmse[k]) for k in sizes], columns=[*keys, "n_trees", "r2", "rmse"])
+
+    # A fixed count: adaptive execution would merge the small groups into few tasks.
+    spread = spread.repartition(3 * len(settings), *keys)
+    return spread.groupBy(*keys).applyInPandas(run, "max_depth int, learning_rate double, min_child_weight double, fold int, n_trees int, r2 double, rmse double")
+
+
 def node_table(ens: TreeEnsemble) -> list[tuple]:
     """The ensemble as rows (tree, node, feature, threshold, left, right, cover, value)."""
     out = []

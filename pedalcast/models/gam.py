@@ -4,12 +4,13 @@ Terms: 'f' factor (one indicator per level, ridge-penalised), 's' spline
 (cubic B-splines on equally spaced knots over the training range, second
 difference penalty, linear beyond the range) and 'cp' cyclic spline (a
 periodic cubic B-spline basis whose penalty wraps around) (Eilers and Marx,
-1996). One smoothing weight lambda, shared by all terms, is chosen by UBRE
-over log-spaced values.
+1996). Each term has mean 0 over the training rows. One smoothing weight,
+shared by all terms, is chosen by UBRE over log-spaced values.
 
-Fitting is pooled IRLS: each pass computes X'WX, X'Wz and the deviance per
-partition in ``mapInPandas`` and sums them in Spark, so only parameter-sized
-matrices reach the driver, where the small penalised system is solved.
+Fitting is pooled IRLS: each pass over the rows serves all smoothing weights.
+It computes X'WX, X'Wz and the deviance per partition in ``mapInPandas`` and
+sums them in Spark, so only parameter-sized matrices reach the driver, where
+the small penalised systems are solved.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class Term:
     lo: float = 0.0
     hi: float = 1.0
     levels: tuple[float, ...] = ()
+    middle: float = 0.0
 
     @property
     def size(self) -> int:
@@ -47,6 +49,7 @@ class Term:
 @dataclass
 class GamSpec:
     terms: list[Term]
+    means: np.ndarray | None = None
     coef: np.ndarray | None = None
     cov: np.ndarray | None = None
     lam: float | None = None
@@ -109,10 +112,28 @@ def basis(term: Term, x: np.ndarray) -> np.ndarray:
 
 
 def design(spec: GamSpec, X: np.ndarray) -> np.ndarray:
-    cols = [np.ones((X.shape[0], 1))]
-    for j, t in enumerate(spec.terms):
-        cols.append(basis(t, X[:, j]))
-    return np.hstack(cols)
+    """The intercept and every term's columns, less their training means once those are known."""
+    full = np.hstack([np.ones((X.shape[0], 1)), *(basis(t, X[:, j]) for j, t in enumerate(spec.terms))])
+    return full if spec.means is None else full - spec.means
+
+
+def term_columns(spec: GamSpec) -> list[slice]:
+    """Which columns of the design belong to each term."""
+    ends = 1 + np.cumsum([t.size for t in spec.terms])
+    return [slice(int(end) - t.size, int(end)) for end, t in zip(ends, spec.terms)]
+
+
+def ranges(rows: DataFrame, terms: Sequence[tuple[str, str]]) -> list[Term]:
+    """Terms with the range and middle value of their feature in ``rows``, factors with their (few) levels."""
+    number = lambda f: F.col(f).cast("double")
+    found = rows.agg(*[
+        F.struct(F.min(number(f)).alias("lo"), F.max(number(f)).alias("hi"), F.percentile_approx(number(f), 0.5).alias("middle"),
+                 (F.array_sort(F.collect_set(number(f))) if kind == "f" else F.array().cast("array<double>")).alias("levels")).alias(f)
+        for f, kind in terms
+    ]).first()
+    if any(found[f].lo is None for f, _ in terms):
+        raise ValueError("an additive model needs training rows")
+    return [Term(f, kind, found[f].lo, found[f].hi, tuple(found[f].levels), found[f].middle) for f, kind in terms]
 
 
 def penalty(spec: GamSpec) -> np.ndarray:
@@ -135,78 +156,96 @@ def penalty(spec: GamSpec) -> np.ndarray:
     return S
 
 
-def _pass(rows: DataFrame, spec: GamSpec, beta: np.ndarray, features: Sequence[str], label: str) -> tuple[np.ndarray, np.ndarray, float, int]:
-    """One IRLS pass: sums of X'WX, X'Wz, the deviance and the row count."""
+def summed(parts: DataFrame, count: int, size: int) -> np.ndarray:
+    """The sum of each of ``count`` vectors over rows (k, v), added up in Spark."""
+    cells = parts.select("k", F.posexplode("v").alias("i", "x")).groupBy("k", "i").agg(F.sum("x").alias("x")).toPandas()
+    out = np.zeros((count, size))
+    out[cells["k"], cells["i"]] = cells["x"]
+    return out
+
+
+def column_means(rows: DataFrame, spec: GamSpec, features: Sequence[str]) -> np.ndarray:
+    """Mean of every term column over the rows; 0 for the intercept."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"k": [0], "v": [design(spec, pdf[list(features)].to_numpy(dtype=float)).sum(axis=0)]})
+
+    sums = summed(rows.select(*features).mapInPandas(run, "k int, v array<double>"), 1, spec.n_coef)[0]
+    means = sums / sums[0]
+    means[0] = 0.0
+    return means
+
+
+def weighted_sums(rows: DataFrame, spec: GamSpec, betas: Sequence[np.ndarray | None], features: Sequence[str], label: str) -> list[tuple[np.ndarray, np.ndarray, float, float]]:
+    """For each coefficient vector X'WX, X'Wz, the deviance and the row count. None starts from the counts themselves."""
     p = spec.n_coef
+    upper = np.triu_indices(p)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        XtWX = np.zeros((p, p)); XtWz = np.zeros(p); dev = 0.0; n = 0
+        totals = np.zeros((len(betas), len(upper[0]) + p + 2))
         for pdf in batches:
             X = design(spec, pdf[list(features)].to_numpy(dtype=float))
             y = pdf[label].to_numpy(dtype=float)
-            eta = X @ beta
-            mu = np.exp(np.clip(eta, -30, 30))
-            z = eta + (y - mu) / mu
-            XtWX += X.T @ (X * mu[:, None])
-            XtWz += X.T @ (mu * z)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                dev += float(2 * np.sum(np.where(y > 0, y * np.log(y / mu), 0.0) - (y - mu)))
-            n += len(y)
-        yield pd.DataFrame({"m": [XtWX.ravel().tolist()], "v": [XtWz.tolist()], "dev": [dev], "n": [n]})
-
-    parts = rows.select(*features, label).mapInPandas(run, "m array<double>, v array<double>, dev double, n long")
-    # Element-wise sums of the per-partition statistics, done in Spark in one job.
-    flat = parts.select(F.posexplode(F.concat("m", "v", F.array("dev", F.col("n").cast("double")))).alias("i", "x"))
-    sums = np.zeros(p * p + p + 2)
-    for r in flat.groupBy("i").agg(F.sum("x").alias("x")).collect():
-        sums[r.i] = r.x
-    return sums[: p * p].reshape(p, p), sums[p * p : p * p + p], float(sums[-2]), int(sums[-1])
-
-
-def fit_pooled(rows: DataFrame, terms: Sequence[tuple[str, str]], label: str, lambdas: Sequence[float] = LAMBDAS, max_iter: int = 8, tol: float = 1e-6) -> GamSpec:
-    """Fit a penalised Poisson GAM by IRLS, choosing lambda by UBRE.
-
-    The training rows are checkpointed once, so the many IRLS passes read a
-    small materialised table instead of recomputing its lineage.
+            for total, beta in zip(totals, betas):
+                eta = np.log(y + 0.1) if beta is None else np.clip(X @ beta, -30, 30)
+                mu = np.exp(eta)
+                deviance = 2 * np.sum(y * np.log(np.where(y > 0, y, 1.0) / mu) * (y > 0) - (y - mu))
+                total += np.concatenate([(X.T @ (X * mu[:, None]))[upper], X.T @ (mu * eta + y - mu), [deviance, len(y)]])
+        yield pd.DataFrame({"k": range(len(betas)), "v": list(totals)})
+
+    parts = rows.select(*features, label).mapInPandas(run, "k int, v array<double>")
+    out = []
+    for total in summed(parts, len(betas), len(upper[0]) + p + 2):
+        half = np.zeros((p, p))
+        half[upper] = total[: len(upper[0])]
+        out.append((half + half.T - np.diag(np.diag(half)), total[len(upper[0]) : -2], total[-2], total[-1]))
+    return out
+
+
+def inverse(M: np.ndarray, spec: GamSpec, smoothing: np.ndarray) -> np.ndarray:
+    """Inverse of the penalised system. Adding a constant to a term's coefficients changes nothing, so each term's are made to sum to 0."""
+    A = M + smoothing
+    for columns in term_columns(spec):
+        A[columns, columns] += np.mean(np.diag(M))
+    scale = 1 / np.sqrt(np.maximum(np.diag(A), 1e-300))
+    return np.linalg.pinv(A * np.outer(scale, scale), rcond=1e-13, hermitian=True) * np.outer(scale, scale)
+
+
+def fit_pooled(rows: DataFrame, terms: Sequence[tuple[str, str]], label: str, lambdas: Sequence[float] = LAMBDAS, max_iter: int = 50, tol: float = 1e-8) -> GamSpec:
+    """Fit a penalised Poisson GAM by IRLS, choosing the smoothing weight by UBRE.
+
+    The training rows are checkpointed once, so the passes read a small
+    table instead of recomputing its lineage. Only fits whose deviance
+    settles within ``max_iter`` passes are candidates; if none does, the job fails.
     """
     feats = [f for f, _ in terms]
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias(label)).checkpoint()
-    stats = rows.agg(*[F.min(F.col(f).cast("double")).alias(f"lo{j}") for j, f in enumerate(feats)],
-                     *[F.max(F.col(f).cast("double")).alias(f"hi{j}") for j, f in enumerate(feats)]).first()
-    specs = []
-    for j, (f, kind) in enumerate(terms):
-        t = Term(f, kind, float(stats[f"lo{j}"]), float(stats[f"hi{j}"]))
-        if kind == "cp":
-            t.hi = t.hi + 1.0  # a full period: the last value wraps onto the first
-        if kind == "f":
-            levels = sorted(r[0] for r in rows.select(F.col(f).cast("double")).distinct().collect())
-            t.levels = tuple(levels)
-        specs.append(t)
-    spec = GamSpec(specs)
+    spec = GamSpec(ranges(rows, terms))
+    spec.means = column_means(rows, spec, feats)
     S = penalty(spec)
+    M, V, _, _ = weighted_sums(rows, spec, [None], feats, label)[0]
+    betas = {lam: inverse(M, spec, lam * S) @ V for lam in lambdas}
+    deviances: dict[float, float] = {}
     best = None
-    mean_y = rows.agg(F.avg(F.col(label).cast("double"))).first()[0] or 1.0
-    beta = np.zeros(spec.n_coef); beta[0] = np.log(max(mean_y, 1e-9))
-    for lam in sorted(lambdas, reverse=True):
-        A = None
-        for _ in range(max_iter):
-            M, V, dev, n = _pass(rows, spec, beta, feats, label)
-            A = M + lam * S
-            new = np.linalg.solve(A + 1e-9 * np.eye(len(beta)), V)
-            done = np.max(np.abs(new - beta)) < tol * (1 + np.max(np.abs(beta)))
-            beta = new
-            if done:
-                break
-        M, V, dev, n = _pass(rows, spec, beta, feats, label)
-        A_inv = np.linalg.inv(M + lam * S + 1e-9 * np.eye(len(beta)))
-        edf = float(np.trace(A_inv @ M))
-        ubre = dev / n + 2 * edf / n - 1
-        if best is None or ubre < best[0]:
-            best = (ubre, lam, beta, A_inv, edf, dev, n)
-    ubre, lam, beta, A_inv, edf, dev, n = best
-    spec.coef, spec.cov, spec.lam = beta, A_inv, lam
-    spec.info = {"ubre": ubre, "edf": edf, "deviance": dev, "n": n}
+    for _ in range(max_iter):
+        for lam, (M, V, deviance, n) in zip(list(betas), weighted_sums(rows, spec, list(betas.values()), feats, label)):
+            A_inv = inverse(M, spec, lam * S)
+            if abs(deviance - deviances.get(lam, np.inf)) > tol * (deviance + 1):
+                betas[lam], deviances[lam] = A_inv @ V, deviance
+                continue
+            edf = float(np.trace(A_inv @ M))
+            ubre = deviance / n + 2 * edf / n - 1
+            if best is None or ubre < best["ubre"]:
+                best = {"ubre": ubre, "edf": edf, "deviance": deviance, "n": n}
+                spec.coef, spec.cov, spec.lam, spec.info = betas[lam], A_inv, lam, best
+            del betas[lam]
+        if not betas:
+            break
+    if best is None:
+        raise ArithmeticError(f"no smoothing weight converged in {max_iter} passes")
+    best["unconverged"] = len(betas)
     return spec
 
 
@@ -225,19 +264,37 @@ def predict_rows(rows: DataFrame, spec: GamSpec, features: Sequence[str], name:
     return rows.select(*cols).mapInPandas(run, schema)
 
 
-def term_effects(spec: GamSpec, medians: dict[str, float], grid_points: int = 100) -> pd.DataFrame:
-    """Each term's effect on a grid (or per level) with a 95% band; other features at their median."""
+KINDS = {"f": "factor", "s": "spline", "cp": "cyclic"}
+EFFECT_SCHEMA = "feature string, kind string, x double, effect double, lower double, upper double"
+
+
+def term_grid(term: Term, points: int = 100) -> np.ndarray:
+    """Every level of a factor, else evenly spaced values over the training range."""
+    if term.kind == "f":
+        return np.array(term.levels)
+    return np.linspace(term.lo, term.hi, points) if term.hi > term.lo else np.array([term.lo])
+
+
+def term_effects(spec: GamSpec, at_medians: bool = False) -> list[tuple]:
+    """Each term over its grid with a 95% band: feature, kind, x, effect, lower, upper.
+
+    The effect is the term's part of the log mean, or with ``at_medians`` the
+    expected count while all other features are at their median.
+    """
     out = []
-    offset = 1
-    for t in spec.terms:
-        n = t.size
-        xs = np.array(t.levels) if t.kind == "f" else np.linspace(t.lo, t.hi - (1.0 if t.kind == "cp" else 0.0), grid_points)
-        B = basis(t, xs)
-        b = spec.coef[offset : offset + n]
-        C = spec.cov[offset : offset + n, offset : offset + n]
-        eff = B @ b
-        se = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", B, C, B), 0))
-        for x, e, s in zip(xs, eff, se):
-            out.append((t.feature, t.kind, float(x), float(e), float(e - 1.959964 * s), float(e + 1.959964 * s)))
-        offset += n
-    return pd.DataFrame(out, columns=["feature", "kind", "x", "effect", "lower", "upper"])
+    middles = np.array([t.middle for t in spec.terms])
+    for j, (term, columns) in enumerate(zip(spec.terms, term_columns(spec))):
+        xs = term_grid(term)
+        X = np.tile(middles, (len(xs), 1))
+        X[:, j] = xs
+        D = design(spec, X)
+        if not at_medians:
+            D[:, : columns.start] = 0.0
+            D[:, columns.stop :] = 0.0
+        effect = D @ spec.coef
+        margin = 1.959964 * np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", D, spec.cov, D), 0))
+        values = [effect, effect - margin, effect + margin]
+        if at_medians:
+            values = [np.exp(v) for v in values]
+        out += [(term.feature, KINDS[term.kind], *map(float, row)) for row in zip(xs, *values)]
+    return out

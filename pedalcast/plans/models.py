@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pedalcast.operators import marts as M
 from pedalcast.operators.features import GRAIN_SPECS
 from pedalcast.plans import features as PF
 from pedalcast.plans import marts as PM
+from pedalcast.session import run_folder
 
 SEASON = {"day": 7, "week": 52, "month": 12}
 
@@ -68,7 +69,7 @@ def sarima_search(spark: SparkSession, data_dir: str, grain: str = "month", max_
 # --------------------------------------------------------------- boosting ---
 
 
-DEFAULT_BOOST = BO.BoostParams(max_depth=3, n_trees=100, learning_rate=0.1, min_child_weight=1.0)
+DEFAULT_BOOST = BO.BoostParams(max_depth=3, n_trees=100, learning_rate=0.1, min_child_weight=1.0, n_bins=1024)
 
 
 def _split_mart(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
@@ -78,12 +79,13 @@ def _split_mart(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
 def poisson_boost_fit(spark: SparkSession, data_dir: str, grain: str = "week", params: BO.BoostParams = DEFAULT_BOOST) -> DataFrame:
     """Fit Poisson boosted trees on the training split of a mart, one model for all types.
 
+    The mart has a row per period and type, so one task fits it.
     Returns the model as a node table with the holdout RMSE and R-squared of
     the fit (trimmed and reserved periods are not scored).
     """
     feats = FE.TREE_FEATURES[grain]
     rows = _split_mart(spark, data_dir, grain)
-    ens = BO.fit_pooled(rows.where(F.col("split") == "train"), feats, FE.LABEL, params)
+    ens = BO.fit_in_task(rows.where(F.col("split") == "train"), feats, FE.LABEL, params)
     holdout = rows.where(F.col("split") == "holdout").withColumn("prediction", F.exp(ens.log_mean(F.col)))
     metrics = EV.regression_metrics(holdout, FE.LABEL, "prediction").first()
     nodes = spark.createDataFrame(BO.node_table(ens), BO.NODE_SCHEMA)
@@ -94,78 +96,42 @@ def poisson_boost_fit(spark: SparkSession, data_dir: str, grain: str = "week", p
     )
 
 
-def _pack_rows(rows: DataFrame, feats, extra: Sequence[str]) -> DataFrame:
-    """The rows of a bounded table (a mart) as arrays in one row."""
-    return rows.agg(
-        F.collect_list(F.array(*[F.col(f).cast("double") for f in feats])).alias("X"),
-        *[F.collect_list(F.col(c)).alias(c) for c in extra],
+def poisson_boost_fit_model_table(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+    """Fit boosted trees and keep the model: one row per node, with the holdout scores, in a folder of this run's own."""
+    nodes = poisson_boost_fit(spark, data_dir, grain).select(
+        "tree", "node", "feature", "threshold", "left", "right", "cover", "value",
+        F.col("base").alias("base_value"), F.col("holdout_rmse").alias("rmse"), F.col("holdout_r2").alias("r2"),
     )
+    path = f"{run_folder(spark, 'boost')}/boost_{grain}"
+    nodes.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def poisson_boost_search(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
     """Search 108 settings with three expanding folds; keep the best mean R-squared.
 
-    Each (depth, rate, min child weight, fold) fit runs as its own task on
-    the mart's training rows (the mart is bounded by periods x series); 100
-    and 200 trees are scored as prefixes of the 300-tree fit. The best
-    setting is refitted on the whole training split and scored on the
-    holdout.
+    100 and 200 trees are scored as the first trees of the 300-tree fit. The
+    best setting is fitted again on the whole training split and scored on
+    the holdout.
     """
-    feats = FE.TREE_FEATURES[grain]
-    rows = _split_mart(spark, data_dir, grain)
+    feats = list(FE.TREE_FEATURES[grain])
+    folder = run_folder(spark, "boost-search")
+    _split_mart(spark, data_dir, grain).select("period", "split", *feats, FE.LABEL).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     train = rows.where(F.col("split") == "train")
-    folds = FE.expanding_folds(train.select("period"))
-    packed = _pack_rows(train.select(*feats, FE.LABEL, "period"), feats, [FE.LABEL, "period"])
-    fold_arr = folds.agg(F.collect_list(F.struct("fold", "period", "role")).alias("folds"))
-    grid = F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.lit(r).alias("rate"), F.lit(float(m)).alias("mcw"), F.lit(k).alias("fold"))
-        for d in BO.SEARCH_DEPTHS for r in BO.SEARCH_RATES for m in BO.SEARCH_MIN_CHILD for k in range(3)
-    ])
-    tasks = packed.crossJoin(fold_arr).select("*", F.explode(grid).alias("c")).select("X", FE.LABEL, "period", "folds", "c.*")
-    tasks = tasks.repartition(len(BO.SEARCH_DEPTHS) * len(BO.SEARCH_RATES) * len(BO.SEARCH_MIN_CHILD) * 3, "depth", "rate", "mcw", "fold")
-    sizes = BO.SEARCH_TREES
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                X = np.array([np.asarray(x, dtype=float) for x in r.X])
-                y = np.asarray(r[FE.LABEL], dtype=float)
-                per = np.asarray(r.period)
-                roles = {f["period"]: f["role"] for f in r.folds if f["fold"] == r.fold}
-                tr = np.array([roles.get(p) == "train" for p in per])
-                te = np.array([roles.get(p) == "test" for p in per])
-                p = BO.BoostParams(max_depth=int(r.depth), n_trees=max(sizes), learning_rate=float(r.rate), min_child_weight=float(r.mcw))
-                r2s = {k: None for k in sizes}
-                if tr.any() and te.any():
-                    ens = BO.fit_arrays(X[tr], y[tr], feats, p)
-                    staged = BO.staged_log_outputs(ens, X[te], sizes)
-                    yt = y[te]
-                    var = float(np.var(yt))
-                    for k, lo in staged.items():
-                        mse = float(np.mean((yt - np.exp(lo)) ** 2))
-                        r2s[k] = 1 - mse / var if var > 0 else None
-                for k in sizes:
-                    out.append((int(r.depth), int(k), float(r.rate), float(r.mcw), int(r.fold), r2s[k]))
-            yield pd.DataFrame(out, columns=["max_depth", "n_trees", "learning_rate", "min_child_weight", "fold", "r2"])
-
-    scores = tasks.mapInPandas(run, "max_depth int, n_trees int, learning_rate double, min_child_weight double, fold int, r2 double")
-    summary = scores.groupBy("max_depth", "n_trees", "learning_rate", "min_child_weight").agg(
-        F.avg("r2").alias("mean_r2"), F.count("r2").cast("int").alias("folds_scored")
-    ).checkpoint()
-    best = summary.where(F.col("mean_r2").isNotNull()).orderBy(F.col("mean_r2").desc(), "max_depth", "n_trees", "learning_rate", "min_child_weight").first()
+    settings = list(itertools.product(BO.SEARCH_DEPTHS, BO.SEARCH_RATES, BO.SEARCH_MIN_CHILD))
+    folded = train.join(FE.expanding_folds(train.select("period")), "period")
+    scores = BO.score_settings(folded, feats, FE.LABEL, settings, BO.SEARCH_TREES)
+    setting = ["max_depth", "n_trees", "learning_rate", "min_child_weight"]
+    scores.groupBy(*setting).agg(F.avg("r2").alias("mean_r2"), F.count("r2").cast("int").alias("folds_scored")).write.parquet(f"{folder}/scores")
+    summary = spark.read.parquet(f"{folder}/scores")
+    best = summary.where("mean_r2 is not null").orderBy(F.col("mean_r2").desc(), *setting).first()
     if best is None:
         return summary.withColumn("is_best", F.lit(False)).withColumn("holdout_rmse", F.lit(None).cast("double"))
-    params = BO.BoostParams(max_depth=best.max_depth, n_trees=best.n_trees, learning_rate=best.learning_rate, min_child_weight=best.min_child_weight)
-    ens = BO.fit_pooled(train, feats, FE.LABEL, params)
-    holdout = rows.where(F.col("split") == "holdout").withColumn("prediction", F.exp(ens.log_mean(F.col)))
-    rmse = EV.regression_metrics(holdout, FE.LABEL, "prediction").first()["rmse"]
-    is_best = (
-        (F.col("max_depth") == best.max_depth) & (F.col("n_trees") == best.n_trees)
-        & (F.col("learning_rate") == best.learning_rate) & (F.col("min_child_weight") == best.min_child_weight)
-    )
-    return summary.withColumn("is_best", is_best).withColumn("holdout_rmse", F.when(is_best, F.lit(rmse)).cast("double"))
-
+    whole = rows.where(F.col("split").isin("train", "holdout")).withColumn("fold", F.lit(0)).withColumn("role", F.col("split"))
+    refit = BO.score_settings(whole, feats, FE.LABEL, [(best.max_depth, best.learning_rate, best.min_child_weight)], [best.n_trees])
+    refit = refit.select(*setting, F.lit(True).alias("is_best"), F.col("rmse").alias("holdout_rmse"))
+    return summary.join(refit, setting, "left").withColumn("is_best", F.coalesce("is_best", F.lit(False)))
 
 
 # -------------------------------------------------------------------- GAM ---
@@ -182,16 +148,8 @@ def gam_basis(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFr
     feats = [f for f, _ in terms]
     rows = _split_mart(spark, data_dir, grain)
     period = FE.GRAIN_SPECS[grain].period_column
-    stats = rows.agg(*[F.min(F.col(f).cast("double")).alias(f"lo{j}") for j, f in enumerate(feats)],
-                     *[F.max(F.col(f).cast("double")).alias(f"hi{j}") for j, f in enumerate(feats)]).first()
-    spec_terms = []
-    for j, (f, kind) in enumerate(terms):
-        t = GA.Term(f, kind, float(stats[f"lo{j}"]), float(stats[f"hi{j}"]) + (1.0 if kind == "cp" else 0.0))
-        if kind == "f":
-            t.levels = tuple(sorted(r[0] for r in rows.select(F.col(f).cast("double")).distinct().collect()))
-        spec_terms.append(t)
-    spec = GA.GamSpec(spec_terms)
-    names = ["intercept"] + [f"{t.feature}:{t.kind}:{i}" for t in spec_terms for i in range(t.size)]
+    spec = GA.GamSpec(GA.ranges(rows.where(F.col("split") == "train"), terms))
+    names = ["intercept"] + [f"{t.feature}:{t.kind}:{i}" for t in spec.terms for i in range(t.size)]
 
     def run(batches):
         for pdf in batches:
@@ -221,11 +179,16 @@ def poisson_gam_fit(spark: SparkSession, data_dir: str, grain: str = "week") ->
     )
 
 
+def fitted_gam(spark: SparkSession, data_dir: str, grain: str) -> GA.GamSpec:
+    """The additive model of a mart's training split."""
+    return GA.fit_pooled(_split_mart(spark, data_dir, grain).where(F.col("split") == "train"), _gam_terms(grain), FE.LABEL)
+
+
+def gam_term_effects(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
+    """Each term's part of the log of expected rides, with a 95% band and mean 0 over the training rows."""
+    return spark.createDataFrame(GA.term_effects(fitted_gam(spark, data_dir, grain)), GA.EFFECT_SCHEMA)
+
+
 def partial_dependence(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
-    """Each fitted term's effect over a 100-point grid or per level, with a 95% band."""
-    terms = _gam_terms(grain)
-    rows = _split_mart(spark, data_dir, grain).where(F.col("split") == "train")
-    spec = GA.fit_pooled(rows, terms, FE.LABEL)
-    medians = {}
-    effects = GA.term_effects(spec, medians)
-    return spark.createDataFrame(effects, "feature string, kind string, x double, effect double, lower double, upper double")
+    """Expected rides along each feature, with a 95% band, while the other features stay at their median."""
+    return spark.createDataFrame(GA.term_effects(fitted_gam(spark, data_dir, grain), at_medians=True), GA.EFFECT_SCHEMA)

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from pedalcast.models import boosting as BO
+from pedalcast.models import gam as GA
 from pedalcast.models import sarima as SA
 from pedalcast.models.trees import Tree, TreeEnsemble, ensemble_shap
 
@@ -91,3 +92,57 @@ def test_sarima_fits_run_in_several_tasks(spark):
     packed = spark.createDataFrame([(i, list(range(30)), z) for i in range(12)], "series int, periods array<int>, z array<double>")
     fits = SA.fit_packed(packed, ["series"], [SA.Order(1, 0, 0, 0, 0, 0, 12)], max_evals=40).withColumn("task", F.spark_partition_id()).collect()
     assert len(fits) == 12 and len({r.task for r in fits}) > 1
+
+
+def test_additive_model_recovers_seeded_rides(spark):
+    """Made-up counts with a yearly wave and a step between two types."""
+    rng = np.random.default_rng(4)
+    day, kind = np.tile(np.arange(1, 366), 4), np.repeat([1, 2], 730)
+    mean = np.exp(3 + np.sin(2 * np.pi * day / 364) + 0.5 * (kind == 2))
+    rows = spark.createDataFrame([(int(d), int(k), int(y)) for d, k, y in zip(day, kind, rng.poisson(mean))], "day int, kind int, rides long")
+    spec = GA.fit_pooled(rows, [("kind", "f"), ("day", "cp")], "rides")
+    fitted = np.exp(GA.design(spec, np.stack([kind, day], axis=1).astype(float)) @ spec.coef)
+    assert np.mean(np.abs(fitted / mean - 1)) < 0.04
+    assert spec.info["unconverged"] == 0
+    effects = GA.term_effects(spec)
+    levels = [e for f, _, _, e, _, _ in effects if f == "kind"]
+    wave = [(e, low, high) for f, _, _, e, low, high in effects if f == "day"]
+    assert abs(levels[1] - levels[0] - 0.5) < 0.03 and abs(sum(levels)) < 1e-6
+    assert len(wave) == 100 and abs(wave[0][0] - wave[-1][0]) < 1e-9
+    assert all(low < e < high for e, low, high in wave)
+    at_medians = [e for f, _, _, e, _, _ in GA.term_effects(spec, at_medians=True) if f == "kind"]
+    assert abs(at_medians[1] / at_medians[0] - math.exp(levels[1] - levels[0])) < 1e-9
+
+
+def test_pooled_and_single_task_boosting_agree(spark):
+    rng = np.random.default_rng(2)
+    X = rng.integers(0, 6, size=(300, 2))
+    y = rng.poisson(4 + 5 * X[:, 0] + 3 * (X[:, 1] > 2))
+    rows = spark.createDataFrame([(int(a), int(b), int(c)) for (a, b), c in zip(X, y)], "a int, b int, rides long")
+    params = BO.BoostParams(max_depth=2, n_trees=4, learning_rate=0.3)
+    pooled, single = (fit(rows, ["a", "b"], "rides", params) for fit in (BO.fit_pooled, BO.fit_in_task))
+    outputs = [BO.staged_log_outputs(ens, X.astype(float), [4])[4] for ens in (pooled, single)]
+    assert np.allclose(*outputs)
+    assert all(np.allclose(sorted(p.cover), sorted(s.cover)) for p, s in zip(pooled.trees, single.trees))
+
+
+def test_settings_are_scored_on_every_fold(spark):
+    rows = [(fold, "train" if i < 30 else "test", i % 2, 5 + 20 * (i % 2)) for fold in (0, 1) for i in range(40)] + [(2, "train", 0, 5)]
+    folds = spark.createDataFrame(rows, "fold int, role string, a int, rides int")
+    scores = BO.score_settings(folds, ["a"], "rides", [(1, 0.3, 1.0), (2, 0.3, 1.0)], [10, 40]).collect()
+    assert len(scores) == 2 * 3 * 2
+    assert all((r.r2 is None and r.rmse is None) if r.fold == 2 else r.r2 > 0.8 for r in scores)
+    assert all(r.r2 > 0.99 for r in scores if r.fold < 2 and r.n_trees == 40)
+
+
+def test_boosted_model_table_is_a_tree_of_nodes(spark, data_root):
+    from pedalcast.plans import models
+
+    table = models.poisson_boost_fit_model_table(spark, f"{data_root}/sf0.001").toPandas()
+    nodes = {(r.tree, r.node): r for r in table.itertuples()}
+    assert len(nodes) == len(table) and set(table["tree"]) == set(range(100))
+    for r in table.itertuples():
+        if r.feature is not None:
+            assert math.isclose(nodes[r.tree, int(r.left)].cover + nodes[r.tree, int(r.right)].cover, r.cover, rel_tol=1e-9)
+        else:
+            assert abs(r.value) <= 0.07 + 1e-12
