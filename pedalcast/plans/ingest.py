@@ -276,3 +276,15 @@ def monthly_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = N
 def repeated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each loaded batch repeat rides that the fact already counts."""
     return I.repeated_rides(I.fact_projection(T.trips(spark, data_dir)))
+
+
+def load_archives(spark: SparkSession, folder: str, fact_path: str) -> DataFrame:
+    """Load the rides of all ZIP archives in a folder into the fact and return the fact.
+
+    The archives are read in full before the fact is touched, so a damaged one
+    changes nothing. Loading an archive again replaces its rides.
+    """
+    staged = f"{run_folder(spark, 'archives')}/rides"
+    I.fact_projection(A.read_archived_rides(spark, folder)).write.parquet(staged)
+    I.write_fact(spark.read.schema(I.FACT_SCHEMA).parquet(staged), fact_path)
+    return spark.read.schema(I.FACT_SCHEMA).parquet(fact_path).select(*I.FACT_COLUMNS)

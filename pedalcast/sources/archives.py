@@ -8,7 +8,9 @@ parallel across tasks.
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
 import zipfile
 from collections.abc import Iterator
 
@@ -96,29 +98,34 @@ def read_archive_entries(spark: SparkSession, zip_glob: str) -> DataFrame:
     return files.select("path", "content").mapInPandas(_list_members, ENTRY_SCHEMA)
 
 
-def _extract_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+RIDE_FIELDS = ("ride_id", "rideable_type", "started_at")
+#: CSV records that a task turns into rows at once.
+RECORDS = 50_000
+
+
+def _extract_rides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                members = [n for n in zf.namelist() if n.lower().endswith(".csv")]
-                if not members:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
+                if member is None:
                     continue
-                csv_name = name.replace(".zip", ".csv")
-                with zf.open(members[0]) as fh:
-                    lines = io.TextIOWrapper(fh, encoding="utf-8", newline="").read().splitlines()
-                yield pd.DataFrame(
-                    {"source_file": csv_name, "line_no": range(len(lines)), "line": lines}
-                )
+                with archive.open(member) as stream:
+                    records = csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""))
+                    header = next(records, None)
+                    places = [header.index(field) for field in RIDE_FIELDS] if header else []
+                    while chunk := list(itertools.islice(records, RECORDS)):
+                        rides = pd.DataFrame([[r[i] or None for i in places] for r in chunk if r], columns=RIDE_FIELDS, dtype=object)
+                        yield rides.assign(source_file=path.rsplit("/", 1)[-1].removesuffix(".zip") + ".csv")
 
 
-def read_archive_csv_lines(spark: SparkSession, zip_glob: str) -> DataFrame:
-    """Lines of the first CSV member of each archive: (source_file, line_no, line).
+def read_archived_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides as text from the first CSV member of each ZIP archive in the folder, with the archive's name as ``source_file``.
 
-    A corrupt archive raises and fails the job, so nothing is loaded from a
-    damaged landing. Parse the lines with ``sources.csv_files.parse_lines``.
+    Columns are found by the CSV's header, and empty text is NULL. Archives
+    are spread over tasks; one must fit in a task's memory while packed. A
+    damaged archive fails the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(zip_glob)
-    return files.select("path", "content").mapInPandas(
-        _extract_lines, "source_file string, line_no long, line string"
-    )
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return files.select("path", "content").mapInPandas(_extract_rides, "ride_id string, rideable_type string, started_at string, source_file string")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pedalcast.operators.ingest import repeated_rides
 from pedalcast.sources.csv_files import load_tsv, read_trip_csvs, write_tsv
 from pedalcast.sources.payloads import CORRUPT, is_json_object, parse_strict, parse_weather
@@ -68,3 +70,30 @@ def test_weather_codes_written_as_decimals(spark):
 def test_repeated_rides(spark):
     fact = spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "b"), ("2", "a"), ("2", "c")], "batch string, ride_id string")
     assert sorted(map(tuple, repeated_rides(fact).collect())) == [("1", 3, 2, 1, 0), ("2", 2, 2, 0, 1)]
+
+
+def test_zip_archives_load_once_and_damaged_ones_change_nothing(spark, tmp_path):
+    """Made-up archives: another file first, columns out of order, a quoted line break."""
+    import zipfile
+
+    from pyspark.errors import PySparkException
+
+    from pedalcast.plans.ingest import load_archives
+
+    landing, fact = tmp_path / "landing", str(tmp_path / "fact")
+    landing.mkdir()
+    table = 'started_at,start_station_name,rideable_type,ride_id\n2024-07-01 08:00:00.123456,"A ""B""\nC", classic_bike,R1\n2024-07-01 09:00:00,,,R2\n'
+    with zipfile.ZipFile(landing / "202407-tripdata.zip", "w") as archive:
+        archive.writestr("notes.txt", "no ride")
+        archive.writestr("rides.CSV", table)
+        archive.writestr("second.csv", "no ride")
+    with zipfile.ZipFile(landing / "202408-tripdata.zip", "w") as archive:
+        archive.writestr("notes.txt", "no ride")
+    for _ in range(2):
+        rides = sorted(load_archives(spark, str(landing), fact).collect(), key=lambda r: r.ride_id)
+        assert [(r.batch, r.ride_id, r.rideable_type) for r in rides] == [("202407", "R1", " classic_bike"), ("202407", "R2", None)]
+        assert rides[0].started_at.microsecond == 123456
+    (landing / "202409-tripdata.zip").write_bytes(b"damaged")
+    with pytest.raises(PySparkException):
+        load_archives(spark, str(landing), fact)
+    assert spark.read.parquet(fact).count() == 2
