@@ -33,6 +33,8 @@ from pedalcast.session import ship_code_by_value
 ship_code_by_value()
 
 DIFFUSE = 1e6
+#: Likelihood evaluations after which a fit is given up as unconverged.
+MAX_EVALS = 2000
 DEFAULT_ORDER = (1, 1, 1)
 DEFAULT_SEASONAL = (1, 0, 1)
 
@@ -144,19 +146,21 @@ def neg_loglik(order: Order, params: np.ndarray, z: np.ndarray) -> float:
     return 0.5 * (n * math.log(2 * math.pi * sigma2) + logdet + n)
 
 
-def nelder_mead(f, x0: np.ndarray, max_evals: int = 400, tol: float = 1e-8) -> tuple[np.ndarray, float]:
-    """Minimise ``f`` with the Nelder-Mead simplex method."""
+def nelder_mead(f, x0: np.ndarray, max_evals: int = MAX_EVALS, tol: float = 1e-8) -> tuple[np.ndarray, float, bool]:
+    """Minimise ``f`` with the Nelder-Mead simplex method: the place, its value, and whether the search settled."""
     n = len(x0)
     if n == 0:
-        return x0, f(x0)
+        return x0, f(x0), True
     pts = [x0] + [x0 + np.eye(n)[i] * 0.1 for i in range(n)]
     vals = [f(p) for p in pts]
     evals = n + 1
+    settled = False
     while evals < max_evals:
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
         if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) and np.isfinite(vals[0]):
+            settled = True
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1]); fr = f(xr); evals += 1
@@ -174,16 +178,16 @@ def nelder_mead(f, x0: np.ndarray, max_evals: int = 400, tol: float = 1e-8) -> t
                 vals = [vals[0]] + [f(p) for p in pts[1:]]
                 evals += n
     i = int(np.argmin(vals))
-    return pts[i], vals[i]
+    return pts[i], vals[i], settled
 
 
-def fit(order: Order, z: np.ndarray, max_evals: int = 400) -> dict:
-    """Maximum-likelihood fit of one order on one log-scale series."""
-    x, nll = nelder_mead(lambda p: neg_loglik(order, p, z), np.zeros(order.n_params), max_evals)
+def fit(order: Order, z: np.ndarray, max_evals: int = MAX_EVALS) -> dict:
+    """Maximum-likelihood fit of one order on one log-scale series; status is ok, unconverged or failed."""
+    x, nll, settled = nelder_mead(lambda p: neg_loglik(order, p, z), np.zeros(order.n_params), max_evals)
     if not np.isfinite(nll):
         return {"status": "failed", "params": [], "sigma2": None, "loglik": None}
     ssq, _, n, _, _ = kalman(order, x, z)
-    return {"status": "ok", "params": [float(v) for v in x], "sigma2": float(ssq / n), "loglik": float(-nll)}
+    return {"status": "ok" if settled else "unconverged", "params": [float(v) for v in x], "sigma2": float(ssq / n), "loglik": float(-nll)}
 
 
 def forecast_mean(order: Order, params: np.ndarray, z: np.ndarray, steps: int) -> np.ndarray:
@@ -228,12 +232,12 @@ def explode_orders(packed: DataFrame, orders: Sequence[Order]) -> DataFrame:
     return packed.select("*", F.posexplode(grid).alias("config_id", "o")).select("*", "o.*").drop("o")
 
 
-def fit_packed(packed: DataFrame, keys: Sequence[str], orders: Sequence[Order], holdout: int = 0, max_evals: int = 400) -> DataFrame:
+def fit_packed(packed: DataFrame, keys: Sequence[str], orders: Sequence[Order], holdout: int = 0, max_evals: int = MAX_EVALS) -> DataFrame:
     """Fit every order on every packed series; with ``holdout`` > 0, score the holdout too."""
     return fit_rows(explode_orders(packed, orders), keys, holdout, max_evals)
 
 
-def fit_rows(rows: DataFrame, keys: Sequence[str], holdout: int = 0, max_evals: int = 400) -> DataFrame:
+def fit_rows(rows: DataFrame, keys: Sequence[str], holdout: int = 0, max_evals: int = MAX_EVALS) -> DataFrame:
     """Fit the order on each (series, order) row: keys, periods, z, config_id and order fields.
 
     Rows are spread by (series, config) so the fits of one series run on

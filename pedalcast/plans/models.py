@@ -49,11 +49,14 @@ def sarima_default(spark: SparkSession, data_dir: str, grain: str = "month", ste
     return SA.forecast_packed(models, ["rideable_type"], steps, grain)
 
 
-def sarima_search(spark: SparkSession, data_dir: str, grain: str = "month", max_evals: int = 200) -> DataFrame:
-    """Per type: score the 60 candidate orders on the holdout, keep the lowest RMSE, refit on all data."""
+def sarima_search(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
+    """Per type: score the 60 candidate orders on the holdout, keep the lowest RMSE, refit on all data.
+
+    Only fits that converge are candidates and count as succeeded.
+    """
     spec = GRAIN_SPECS[grain]
     packed = type_series_packed(spark, data_dir, grain)
-    scores = SA.fit_packed(packed, ["rideable_type"], SA.search_grid(SEASON[grain]), spec.holdout, max_evals)
+    scores = SA.fit_packed(packed, ["rideable_type"], SA.search_grid(SEASON[grain]), spec.holdout)
     scored = scores.where((F.col("status") == "ok") & F.col("rmse").isNotNull())
     best = scored.groupBy("rideable_type").agg(
         F.min_by(F.struct("config_id", "p", "d", "q", "sp", "sd", "sq", "s", "rmse"), F.struct("rmse", "config_id")).alias("b")
@@ -61,7 +64,7 @@ def sarima_search(spark: SparkSession, data_dir: str, grain: str = "month", max_
     counts = scores.groupBy("rideable_type").agg(
         F.count(F.lit(1)).cast("int").alias("n_tested"), F.count_if(F.col("status") == "ok").cast("int").alias("n_succeeded")
     )
-    refit = SA.fit_rows(best.drop("rmse").join(packed, "rideable_type"), ["rideable_type"], 0, max_evals * 2)
+    refit = SA.fit_rows(best.drop("rmse").join(packed, "rideable_type"), ["rideable_type"])
     out = _label(refit).join(best.select("rideable_type", F.col("rmse").alias("holdout_rmse")), "rideable_type").join(counts, "rideable_type")
     return out.select("rideable_type", "order", "config_id", "holdout_rmse", "n_tested", "n_succeeded", "status", "params", "sigma2", "loglik")
 

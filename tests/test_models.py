@@ -72,6 +72,7 @@ def test_sarima_recovers_ar_coefficient_with_gaps():
     res = SA.fit(order, z)
     assert res["status"] == "ok"
     assert abs(res["params"][0] - phi) < 0.1
+    assert SA.fit(order, z, max_evals=4)["status"] == "unconverged"
     assert len(SA.search_grid(12)) == 60
 
 
