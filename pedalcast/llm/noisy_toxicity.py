@@ -2,7 +2,8 @@
 
 Insults are often written as "1d10t", "s t u p i d" or "looooser". Such words
 are taken as a clean word sent through a noisy channel: each character may stand
-for several letters, a separator for none, and a repeated letter for one. The
+for several letters, a separator for none, and a repeated letter for one. Signs at
+a word's edges may be letters or punctuation, so both are tried. The
 Viterbi algorithm finds the most likely clean word in this lattice under a
 letter model whose counts come from the whole corpus. Scores then come from the
 restored words: how much more often labelled toxic documents hold a word than
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import nlargest
 
 import numpy as np
@@ -33,7 +35,9 @@ SEPARATORS = frozenset(" .-_*~'`^/\\")
 SIGN, SKIP, REPEAT = -1.0, -0.5, -0.7
 SPACED = re.compile(r"(?<!\S)(?:\S[ ._*-]){3,}\S(?!\S)")
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”‘’…"
-DISGUISED = re.compile(r"^(?=.*[a-z])(?=.*[^a-z]).{3,30}$|(.)\1\1")
+#: Signs at a word's edges that stand for no letter.
+PUNCTUATION = "".join(c for c in EDGES if c not in STANDS_FOR)
+DISGUISED = re.compile(r"^(?=.*[a-z])(?=.*[^a-z])[!-~€]{3,30}$|([a-z])\1|(.)\2\2")
 STEM, MOST_KEPT = 5, 300_000
 
 
@@ -66,55 +70,109 @@ class Restorer:
 
     def __init__(self, counts: np.ndarray) -> None:
         smooth = counts + 0.5
-        self.log = np.log(smooth / smooth.sum(axis=2, keepdims=True)).tolist()
+        self.table = np.log(smooth / smooth.sum(axis=2, keepdims=True))
+        self.log = self.table.tolist()
+        self.endings = [(self.table[:, :, 0], self.table[:, :, 0].tolist(), None)]
+
+    def any_letter(self, states: dict[tuple[int, int], tuple[float, tuple]]) -> dict[tuple[int, int], tuple[float, tuple]]:
+        """The states behind a sign that stands for every letter or for none."""
+        scores = np.full((28, 28, 1), -np.inf)
+        for (a, b), (score, _) in states.items():
+            scores[a, b] = score
+        ends = sorted({b for _, b in states})
+        ways = scores[:, ends] + self.table[:, ends, 1:27]
+        reached = {state: (score + SKIP, letters) for state, (score, letters) in states.items()}
+        for b, before, values in zip(ends, ways.argmax(axis=0).tolist(), (ways.max(axis=0) + SIGN).tolist(), strict=True):
+            for n, (a, value) in enumerate(zip(before, values, strict=True), 1):
+                if (b, n) not in reached or reached[b, n][0] < value:
+                    reached[b, n] = value, (states[a, b][1], LETTERS[n - 1])
+        return reached
+
+    def ending(self, stars: int) -> list:
+        """For each last two letters the score of the best end of a word behind them that has so many unknown letters."""
+        while len(self.endings) <= stars:
+            last = self.endings[-1][0]
+            ways = self.table[:, :, 1:27] + last[None, :, 1:27] + SIGN
+            best, skipped = ways.max(axis=2), last + SKIP
+            chosen = np.where(best > skipped, ways.argmax(axis=2) + 1, 0)
+            self.endings.append((score := np.maximum(best, skipped), score.tolist(), chosen.astype(np.int8)))
+        return self.endings[stars][1]
 
     def restore(self, word: str) -> str:
         """The most likely letters of a lower-case word by the Viterbi algorithm."""
-        states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for c in word:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+        states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        known = word.rstrip("*")
+        stars = len(word) - len(known) if len(word) - len(known) <= 30 else 0  # more are a drawn line
+        for c in known:
+            if c == "*":
+                states = self.any_letter(states)
+                continue
+            reached: dict[tuple[int, int], tuple[float, tuple]] = {}
             options = [(c, 0.0)] if c in LETTERS else [(x, SIGN) for x in STANDS_FOR.get(c, "")]
             for (a, b), (score, letters) in states.items():
-                ways = [((b, n := ord(x) - 96), score + cost + self.log[a][b][n], letters + x) for x, cost in options]
+                ways = [((b, n := ord(x) - 96), score + cost + self.log[a][b][n], (letters, x)) for x, cost in options]
                 if c in SEPARATORS or not options:
                     ways.append(((a, b), score + SKIP, letters))
-                elif letters and any(letters[-1] == x for x, _ in options):
+                elif letters and any(letters[1] == x for x, _ in options):
                     ways.append(((a, b), score + REPEAT, letters))
                 for state, value, spelled in ways:
                     if state not in reached or reached[state][0] < value:
                         reached[state] = value, spelled
             states = reached
-        return max((score + self.log[a][b][0], letters) for (a, b), (score, letters) in states.items())[1]
+        ends = self.ending(stars)
+        a, b = max(states, key=lambda x: states[x][0] + ends[x[0]][x[1]])
+        letters, found = states[a, b][1], []
+        while letters:
+            letters, x = letters
+            found.append(x)
+        found.reverse()
+        for left in range(stars, 0, -1):
+            if n := int(self.endings[left][2][a, b]):
+                a, b = b, n
+                found.append(LETTERS[n - 1])
+        return "".join(found)
 
     def words(self, text: str) -> set[str]:
-        """All words of a text in lower case without signs at their edges, disguised ones as they are and restored."""
+        """All words of a text in lower case without punctuation at their edges, disguised ones as they are and restored."""
         lower = text.lower()
-        found = {w.strip(EDGES) for w in set(lower.split())}
+        found = {w.strip(PUNCTUATION) for w in set(lower.split())}
         found.update(self.restore(x) for x in {m[0] for m in SPACED.finditer(lower)} if len(x) < 80)
         return found
 
     def forms(self, word: str) -> list[str]:
-        """What a word is looked up by: itself, its stem, and the same of the restored word."""
-        forms = [word, f"{word[:STEM]}~"]
-        if word.isascii() and not word.isalpha() or re.search(r"(.)\1\1", word):
-            if DISGUISED.search(word):
-                clean = self.restore(word)
+        """What a word is looked up by: itself, its stem, and the same of the restored word, with and without the signs at its edges."""
+        bare = word.strip(EDGES)
+        forms = [bare, f"{bare[:STEM]}~"]
+        for spelled in edged(word, bare):
+            if DISGUISED.search(spelled):
+                clean = self.restore(spelled)
                 forms += [clean, f"{clean[:STEM]}~"]
         return forms
 
 
+def edged(word: str, bare: str) -> list[str]:
+    """The bare word with none, some and all of the signs around it that may be letters; equal signs in a row go together."""
+    if word == bare or not bare:
+        return [bare]
+    start = word.index(bare)
+    end = start + len(bare)
+    starts = [i for i in range(start) if word[i] in STANDS_FOR and (i == 0 or word[i - 1] != word[i])]
+    ends = [i for i in range(end + 1, len(word) + 1) if word[i - 1] in STANDS_FOR and word[i - 1] != word[i : i + 1]]
+    return [word[a:b] for a in [start, *starts] for b in [end, *ends] if b - a <= 30 or (a, b) == (start, end)]
+
+
 def strongest(words: set[str], restorer: Restorer, weights: dict[str, float], known: dict[str, float]) -> list[float]:
     """The inputs of the probability: the weights of the three strongest words, and the text's length."""
     if len(known) > MOST_KEPT:
         known.clear()
-    values = []
+    values: dict[str, float] = {}
     for w in words:
         if (value := known.get(w)) is None:
             value = known[w] = max(weights.get(f, 0.0) for f in restorer.forms(w))
-        if value > 0:
-            values.append(value)
-    top = nlargest(3, values)
-    return [*top, *[0.0] * (3 - len(top)), float(np.log1p(len(words)))]
+        bare = w.strip(EDGES)
+        values[bare] = max(value, values.get(bare, 0.0))
+    top = nlargest(3, (x for x in values.values() if x > 0))
+    return [*top, *[0.0] * (3 - len(top)), float(np.log1p(len(values)))]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -142,9 +200,10 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> tuple[
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, found = Restorer(counts), (Counter(), Counter())
+        forms = lru_cache(50_000)(restorer.forms)
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found[label].update({"", *(f for w in restorer.words(text) for f in restorer.forms(w))})
+                found[label].update({"", *(f for w in restorer.words(text) for f in forms(w))})
         names = [*(found[0] | found[1])]
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[w] for w in names], pa.int64()) for c in found)], ["form", "clean", "toxic"])
 

@@ -204,6 +204,10 @@ def test_toxicity_sees_through_disguise(spark):
     disguised = noisy_toxicity.score(some_docs(spark, ["you are a m0r0n today", "such an i d i o t really", "what a looooser he is", "a nice day for all"]), model).collect()
     assert [x.toxicity > 0.5 for x in sorted(disguised, key=lambda x: x.doc_id)] == [True, True, True, False]
     assert noisy_toxicity.score(docs.limit(0), model).count() == 0
+    # spellings made up for the test: signs for the first or last letter, and doubled letters
+    edges = ["you are a !diot today", "what a |oser he is", 'such an "idio+!" really', "you (($tupid)) iiddiioott", "a nice (day) for all!"]
+    scores = {x.doc_id: x.toxicity for x in noisy_toxicity.score(some_docs(spark, edges), model).collect()}
+    assert [scores[i] > 0.5 for i in range(5)] == [True, True, True, True, False]
 
 
 def test_quality_on_held_out_texts(spark):
