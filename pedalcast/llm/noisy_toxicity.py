@@ -3,7 +3,8 @@
 Insults are often written as "1d10t", "s t u p i d" or "looooser". Such words
 are taken as a clean word sent through a noisy channel: each character may stand
 for several letters, a separator for none, and a repeated letter for one. Signs at
-a word's edges may be letters or punctuation, so both are tried. The
+a word's edges may be letters or punctuation, so both are tried, and a stretch
+of spaced letters may hold several words. The
 Viterbi algorithm finds the most likely clean word in this lattice under a
 letter model whose counts come from the whole corpus. Scores then come from the
 restored words: how much more often labelled toxic documents hold a word than
@@ -17,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import nlargest
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»
 PUNCTUATION = "".join(c for c in EDGES if c not in STANDS_FOR)
 DISGUISED = re.compile(r"^(?=.*[a-z])(?=.*[^a-z])[!-~€]{3,30}$|([a-z])\1|(.)\2\2")
 STEM, MOST_KEPT = 5, 300_000
+#: Letters of the longest word sought in a stretch of spaced letters, and the log odds up to which less likely splits count.
+LONGEST, DOUBT = 30, 12.0
 
 
 def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -98,8 +102,8 @@ class Restorer:
             self.endings.append((score := np.maximum(best, skipped), score.tolist(), chosen.astype(np.int8)))
         return self.endings[stars][1]
 
-    def restore(self, word: str) -> str:
-        """The most likely letters of a lower-case word by the Viterbi algorithm."""
+    def restore(self, word: str, several: bool = False) -> str:
+        """The most likely letters of a lower-case word by the Viterbi algorithm; of ``several`` words, which may end at separators, with spaces between."""
         states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         known = word.rstrip("*")
         stars = len(word) - len(known) if len(word) - len(known) <= 30 else 0  # more are a drawn line
@@ -113,6 +117,8 @@ class Restorer:
                 ways = [((b, n := ord(x) - 96), score + cost + self.log[a][b][n], (letters, x)) for x, cost in options]
                 if c in SEPARATORS or not options:
                     ways.append(((a, b), score + SKIP, letters))
+                    if several and b:
+                        ways.append(((b, 0), score + self.log[a][b][0], (letters, " ")))
                 elif letters and any(letters[1] == x for x, _ in options):
                     ways.append(((a, b), score + REPEAT, letters))
                 for state, value, spelled in ways:
@@ -132,24 +138,54 @@ class Restorer:
                 found.append(LETTERS[n - 1])
         return "".join(found)
 
-    def words(self, text: str) -> set[str]:
-        """All words of a text in lower case without punctuation at their edges, disguised ones as they are and restored."""
-        lower = text.lower()
-        found = {w.strip(PUNCTUATION) for w in set(lower.split())}
-        found.update(self.restore(x) for x in {m[0] for m in SPACED.finditer(lower)} if len(x) < 80)
+    def parts(self, stretch: str) -> set[str]:
+        """The words that letters with separators between may spell: all of splits about as likely as the best one."""
+        letters = self.restore(stretch, several=True).replace(" ", "")
+        codes, size = [0, *(ord(x) - 96 for x in letters)], len(letters)
+        inner = [0.0, 0.0, 0.0, *accumulate(self.log[a][b][c] for a, b, c in zip(codes[1:], codes[2:], codes[3:]))]
+
+        def likely(i: int, j: int) -> float:
+            first = self.log[codes[i]][0][codes[i + 1]]
+            if j == i + 1:
+                return first + self.log[0][codes[j]][0]
+            return first + self.log[0][codes[i + 1]][codes[i + 2]] + inner[j] - inner[i + 2] + self.log[codes[j - 1]][codes[j]][0]
+
+        before, behind = [0.0] + [-np.inf] * size, [-np.inf] * size + [0.0]
+        for i in range(size):
+            for j in range(i + 1, min(size, i + LONGEST) + 1):
+                before[j] = max(before[j], before[i] + likely(i, j))
+        found, least = set(), before[size] - DOUBT
+        for i in reversed(range(size)):
+            for j in range(i + 1, min(size, i + LONGEST) + 1):
+                value = likely(i, j) + behind[j]
+                behind[i] = max(behind[i], value)
+                if before[i] + value >= least:
+                    found.add(letters[i:j])
         return found
 
+    def words(self, text: str) -> tuple[set[str], set[str]]:
+        """All words of a text in lower case without punctuation at their edges, and those that stretches of spaced letters may spell."""
+        lower, spaced = text.lower(), set()
+        for stretch in {m[0] for m in SPACED.finditer(lower)}:
+            if stretch.strip(" ._*-"):
+                spaced.update([self.restore(stretch)], self.parts(stretch))
+        return {w.strip(PUNCTUATION) for w in set(lower.split())}, spaced
+
     def forms(self, word: str) -> list[str]:
         """What a word is looked up by: itself, its stem, and the same of the restored word, with and without the signs at its edges."""
         bare = word.strip(EDGES)
-        forms = [bare, f"{bare[:STEM]}~"]
+        forms = looked_up(bare)
         for spelled in edged(word, bare):
             if DISGUISED.search(spelled):
-                clean = self.restore(spelled)
-                forms += [clean, f"{clean[:STEM]}~"]
+                forms += looked_up(self.restore(spelled))
         return forms
 
 
+def looked_up(word: str) -> list[str]:
+    """A clean word and its stem."""
+    return [word, f"{word[:STEM]}~"]
+
+
 def edged(word: str, bare: str) -> list[str]:
     """The bare word with none, some and all of the signs around it that may be letters; equal signs in a row go together."""
     if word == bare or not bare:
@@ -161,18 +197,29 @@ def edged(word: str, bare: str) -> list[str]:
     return [word[a:b] for a in [start, *starts] for b in [end, *ends] if b - a <= 30 or (a, b) == (start, end)]
 
 
-def strongest(words: set[str], restorer: Restorer, weights: dict[str, float], known: dict[str, float]) -> list[float]:
+def strongest(text: str, restorer: Restorer, weights: dict[str, float], known: dict[str, float]) -> list[float]:
     """The inputs of the probability: the weights of the three strongest words, and the text's length."""
     if len(known) > MOST_KEPT:
         known.clear()
-    values: dict[str, float] = {}
-    for w in words:
+
+    def weight(w: str) -> float:
         if (value := known.get(w)) is None:
             value = known[w] = max(weights.get(f, 0.0) for f in restorer.forms(w))
+        return value
+
+    written, spaced = restorer.words(text)
+    values: dict[str, float] = {}
+    for w in written:
         bare = w.strip(EDGES)
-        values[bare] = max(value, values.get(bare, 0.0))
+        values[bare] = max(weight(w), values.get(bare, 0.0))
+    length, taken = len(values), []
+    read = ((-max(weights.get(f, 0.0) for f in looked_up(w)), w) for w in spaced)
+    for value, w in sorted(x for x in read if x[0] < 0):
+        if len(taken) < 3 and not any(w in x or x in w for x in taken):  # other readings of the same letters
+            taken.append(w)
+            values[w] = max(-value, values.get(w, 0.0))
     top = nlargest(3, (x for x in values.values() if x > 0))
-    return [*top, *[0.0] * (3 - len(top)), float(np.log1p(len(values)))]
+    return [*top, *[0.0] * (3 - len(top)), float(np.log1p(length))]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -203,7 +250,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> tuple[
         forms = lru_cache(50_000)(restorer.forms)
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found[label].update({"", *(f for w in restorer.words(text) for f in forms(w))})
+                written, spaced = restorer.words(text)
+                found[label].update({"", *(f for w in written for f in forms(w)), *(f for w in spaced for f in looked_up(w))})
         names = [*(found[0] | found[1])]
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[w] for w in names], pa.int64()) for c in found)], ["form", "clean", "toxic"])
 
@@ -216,7 +264,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> tuple[
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, known = Restorer(counts), {}
         for batch in batches:
-            x = [strongest(restorer.words(t), restorer, weights, known) for t in batch.column(0).to_pylist()]
+            x = [strongest(t, restorer, weights, known) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), batch.column(1)], ["x", "label"])
 
     rows = sample.where("fold = 4").select("text", "label").mapInArrow(inputs, "x array<double>, label int").collect()  # five numbers for each row of the sample
@@ -236,7 +284,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, dict[str, float], np.ndarray
         counts, weights, beta = shared.value
         restorer, known = Restorer(counts), {}
         for batch in batches:
-            x = np.array([strongest(restorer.words(t or ""), restorer, weights, known) for t in batch.column(text).to_pylist()]).reshape(-1, 4)
+            x = np.array([strongest(t or "", restorer, weights, known) for t in batch.column(text).to_pylist()]).reshape(-1, 4)
             p = 1 / (1 + np.exp(-np.clip(x @ beta[:-1] + beta[-1], -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p, pa.float64())], [*columns, name])
 

@@ -208,6 +208,10 @@ def test_toxicity_sees_through_disguise(spark):
     edges = ["you are a !diot today", "what a |oser he is", 'such an "idio+!" really', "you (($tupid)) iiddiioott", "a nice (day) for all!"]
     scores = {x.doc_id: x.toxicity for x in noisy_toxicity.score(some_docs(spark, edges), model).collect()}
     assert [scores[i] > 0.5 for i in range(5)] == [True, True, True, True, False]
+    # made up too: spaced letters that spell several words
+    spaced = ["what a l o s e r", "he is a m o r o n", " ".join("wearealltoldthatyouareanidiotandthatthisisknowntoall"), " ".join("aniceday")]
+    scores = {x.doc_id: x.toxicity for x in noisy_toxicity.score(some_docs(spark, spaced), model).collect()}
+    assert [scores[i] > 0.5 for i in range(4)] == [True, True, True, False]
 
 
 def test_quality_on_held_out_texts(spark):
