@@ -6,7 +6,7 @@ the article, from its first to its last block. The scores come from labelled
 pages, those that mark their article with an element of its own: a tag costs
 more the more often it stands outside the article. Elements that are never
 part of an article (menus, adverts, forms, reader comments and the like) are
-left out wherever they stand.
+left out wherever they stand, unless they hold the page's article element.
 
 Defined results: null or empty pages, and pages without words, have an empty
 text; pages cut off in mid-tag lose that tag only; of equal regions the first
@@ -32,11 +32,12 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
-MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|\bhidden\b(?!\s*=)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
-#: Elements, and words in their class, id or role, that hold no part of an article.
+MARKED = re.compile(r"<(article|main)\b", re.I)
+#: Elements, and names in their class, id or role, that hold no part of an article.
 ASIDE = frozenset("nav aside footer form button dialog menu head".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -51,18 +52,66 @@ def left_out(name: str, marks: str, inside: bool) -> bool:
         return True
     if name in ARTICLE or name in ("html", "body") or not marks:
         return False
-    for found in MARK.finditer(marks):
-        words = set(re.split(r"[^a-z0-9]+", (found[2] or found[3] or found[4] or "").lower()))
-        if found[1] is None or words & ASIDE_WORDS or not inside and words & HEADER_WORDS:
+    for found in ATTRIBUTE.finditer(marks):
+        attribute = found[1].lower()
+        if attribute == "hidden":
             return True
+        if attribute in ("class", "id", "role"):
+            names = set((found[2] or found[3] or found[4] or "").lower().split())
+            if names & ASIDE_WORDS or not inside and names & HEADER_WORDS:
+                return True
     return False
 
 
+def article_holders(parsed: list[re.Match]) -> set[int]:
+    """Where the elements around the page's article begin.
+
+    The article is the article or main element with the most text, or one
+    within it that has at least half of that.
+    """
+    open_tags: list[tuple[str, int, int | None]] = []
+    articles: list[list] = []  # start, the elements around it, length of its text
+    length = 0
+
+    def close() -> str:
+        name, _, article = open_tags.pop()
+        if article is not None:
+            articles[article][2] += length
+        return name
+
+    for found in parsed:
+        if found[5] is not None:
+            length += len(found[5].strip())
+        elif found[3] is not None:
+            name = found[3].lower()
+            if found[2]:
+                if any(x[0] == name for x in open_tags):
+                    while close() != name:
+                        pass
+            elif name not in VOID:
+                if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
+                    close()
+                if name in ARTICLE:
+                    articles.append([found.start(), {x[1] for x in open_tags}, -length])
+                open_tags.append((name, found.start(), len(articles) - 1 if name in ARTICLE else None))
+    while open_tags:
+        close()
+    best, within = None, articles
+    while within:
+        most = max(within, key=lambda x: x[2])
+        if best and most[2] * 2 < best[2]:
+            break
+        best, within = most, [x for x in within if most[0] in x[1]]
+    return best[1] if best else set()
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
     """Tags (name, "", inside an article) and text runs ("", text, inside), without elements that are left out."""
     open_tags: list[tuple[str, bool]] = []
     hidden = articles = 0
-    for found in TOKEN.finditer(html):
+    parsed = list(TOKEN.finditer(html))
+    holders = article_holders(parsed) if MARKED.search(html) else set()
+    for found in parsed:
         text, name = found[5], found[3]
         if text is not None:
             if not hidden:
@@ -78,7 +127,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
                         if was == name:
                             break
             elif name not in VOID:
-                out = left_out(name, found[4], articles > 0)
+                out = found.start() not in holders and left_out(name, found[4], articles > 0)
                 if name in ("p", "li") and open_tags and open_tags[-1][0] == name:  # these end where the next begins
                     hidden -= open_tags.pop()[1]
                 open_tags.append((name, out))
@@ -101,7 +150,7 @@ def tag_costs(pages: DataFrame, html: str = "html") -> dict[str, float]:
         counts: Counter[tuple[str, bool]] = Counter()
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                if page and re.search("<(article|main)\\b", page, re.I):
+                if page and MARKED.search(page):
                     for name, text, inside in tokens(page):
                         counts[name if name in TAGS else "" if text else "other", inside] += len(text.split()) if text else 1
         names = [*counts]

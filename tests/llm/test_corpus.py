@@ -165,6 +165,11 @@ def test_main_text(spark):
     found = {x.page_id: x.text for x in html_regions.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     text = "A title\nFirst & bold line.\nLast"
     assert found == {1: text, 2: text, 3: "", 4: "", 5: "cut"}
+    wrappers = ['<div style="overflow:hidden">%s</div>', '<div class="content no-sidebar">%s</div>', '<div id=has-sidebar>%s</div>', "<form><div class=widget>%s</div></form>", "<main><form>%s</form></main>"]
+    asides = ['<div hidden="">%s</div>', '<div class="box sidebar">%s</div>']
+    costs = html_regions.tag_costs(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert [html_regions.main_text(shell % (w % article), costs) for w in wrappers] == [text] * 5
+    assert [html_regions.main_text(shell % (article + w % "<article>Read this</article>"), costs) for w in asides] == [text] * 2
 
 
 def test_archives_round_trip_and_salvage(spark, tmp_path):
