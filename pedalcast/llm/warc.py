@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -141,35 +142,54 @@ def read_plain(data: bytes) -> Iterator[Record]:
         yield Record(bad, len(data) - bad, problem=why)
 
 
+def read_member(data: bytes, at: int) -> tuple[int, Iterator[Record]] | str:
+    """The length of the compressed member that begins at a position and its records and gaps, or what is wrong with it."""
+    member, parts, to = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and to < len(data):
+            parts.append(member.decompress(data[to : to + 65536]))
+            to += 65536
+    except zlib.error as e:
+        return f"member damaged: {e}"[:80]
+    if not member.eof:
+        return "member cut off"
+    found = read_plain(b"".join(parts))
+    first = list(islice(found, 2))  # two gaps never follow each other
+    if all(x.problem for x in first):
+        return "member without records"
+    return min(to, len(data)) - at - len(member.unused_data), chain(first, found)
+
+
 def read_archive(data: bytes) -> Iterator[Record]:
-    """Records and gaps of a whole file, plain or made of compressed members. Offsets of compressed records are those of their member."""
-    if MEMBER not in data[:3] and not (data[:1] != b"W" and MEMBER in data[:65536]):
-        yield from read_plain(data)
-        return
+    """Records and gaps of a whole file, whose records may be plain or in compressed members. Offsets of compressed records are those of their member."""
     at, bad, why = 0, None, None
+    member = version = -1  # where the next ones begin, as far as searched
     while at < len(data):
-        member, parts, to, problem = zlib.decompressobj(31), [], at, None
-        try:
-            while not member.eof and to < len(data):
-                parts.append(member.decompress(data[to : to + 65536]))
-                to += 65536
-            problem = None if member.eof else "member cut off"
-        except zlib.error as e:
-            problem = f"member damaged: {e}"[:80]
-        if problem is None:
-            if bad is not None:
-                yield Record(bad, at - bad, problem=why)
-                bad = None
-            length = min(to, len(data)) - at - len(member.unused_data)
-            for found in read_plain(b"".join(parts)):
-                found.offset, found.length = at, length
-                yield found
-            at += length
+        if data.startswith(MEMBER, at):
+            found = read_member(data, at)
         else:
+            found = read_record(data, at)
+        if isinstance(found, str):
             if bad is None:
-                bad, why = at, problem
-            following = data.find(MEMBER, at + 1)
-            at = following if following > 0 else len(data)
+                bad, why = at, found
+            if member <= at:
+                member = data.find(MEMBER, at + 1) % (len(data) + 1)
+            if version <= at:
+                version = following.start() if (following := VERSION.search(data, at + 1)) else len(data)
+            at = min(member, version)
+            continue
+        if bad is not None:
+            yield Record(bad, at - bad, problem=why)
+            bad = None
+        if isinstance(found, Record):
+            yield found
+            at += found.length
+        else:
+            length, records = found
+            for record in records:
+                record.offset, record.length = at, length
+                yield record
+            at += length
     if bad is not None:
         yield Record(bad, len(data) - bad, problem=why)
 

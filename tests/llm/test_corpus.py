@@ -190,6 +190,12 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     broken = members[0] + members[1][:40] + b"\0\0\0" + members[1][43:] + b"".join(members[2:])
     again = list(warc.read_archive(broken))
     assert [x.record_id for x in again if x.type != "gap"] == [x.record_id for i, x in enumerate(whole) if i != 1] and again[1].length == len(members[1])
+    # damage at the start, made up too: a long stretch before the first whole member, and a plain file that holds a compressed payload
+    late = list(warc.read_archive(b"\0" * 100_000 + b"".join(members[1:])))
+    assert [x.record_id for x in late] == [None, *(x.record_id for x in whole[1:])] and late[0].length == 100_000
+    packed = gzip.compress(b"no record")
+    plain = list(warc.read_archive(b"?ARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(packed), packed) + data))
+    assert [x.record_id for x in plain] == [None, *(x.record_id for x in whole)]
 
 
 def labelled(spark, bad, good, column):
