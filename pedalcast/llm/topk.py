@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pedalcast.session import ship_code_by_value
 
 QUERIES_PER_BLOCK, ROWS_PER_SHARD = 2048, 8192
+#: The lowest score that can be negated.
+LOWEST = -(2**63) + 1
 
 
 def whole_vectors(vectors: DataFrame, key: str, vector: str, scale: int = 256) -> DataFrame:
@@ -45,7 +47,7 @@ def product(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     if np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * queries.shape[1] < 2.0**53:
         return (queries @ rows.T).astype(np.int64)
     exact = np.array([[int(x) for x in q] for q in queries], object) @ np.array([[int(x) for x in r] for r in rows], object).T
-    return np.clip(exact, -(2**63), 2**63 - 1).astype(np.int64)
+    return np.clip(exact, LOWEST + 1, 2**63 - 1).astype(np.int64)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shards: int | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shards: int | None
                 for b in range(0, len(ids), ROWS_PER_SHARD):
                     scores = product(left, matrix[b : b + ROWS_PER_SHARD])
                     own = asking[:, None] == ids[None, b : b + ROWS_PER_SHARD]
-                    q, r = best(np.where(own, np.iinfo(np.int64).min, scores), ids[b : b + ROWS_PER_SHARD], k)
+                    q, r = best(np.where(own, LOWEST, scores), ids[b : b + ROWS_PER_SHARD], k)
                     q, r = q[~own[q, r]], r[~own[q, r]]
                     found.append(np.column_stack([asking[q], ids[b + r], scores[q, r]]))
         out = pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])

@@ -156,6 +156,8 @@ def test_top_k_equals_brute_force(spark):
         order = sorted((-int(whole[q] @ whole[i]), i) for i in range(len(vectors)) if i != q)[:5]
         assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in order]
     assert len(found) == 15
+    alone = topk.top_k(table, table.where("id % 50 = 0"), 5, shards=1).collect()
+    assert {(x.query_id, x.rank): (x.vec_id, x.score) for x in alone} == found
 
 
 def test_main_text(spark):
