@@ -24,8 +24,10 @@ def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are less likely toxic than not, by a model fitted to the labels."""
+    """Documents that are less likely toxic than not, by a model fitted to the labels; all if the labels don't suffice for one."""
     model = noisy_toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    if not model[2].any():
+        return docs
     return noisy_toxicity.score(docs, model, name="_toxicity").where("_toxicity < 0.5").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

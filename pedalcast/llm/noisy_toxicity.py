@@ -239,7 +239,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> tuple[
     """Letter counts of all documents, word weights and coefficients.
 
     Weights are learned from about ``most_rows`` labelled documents in folds 1
-    to 3, the coefficients from those in fold 4. Without labels all scores are 0.5.
+    to 3, the coefficients from those in fold 4. All coefficients are 0, and all
+    scores 0.5, if no toxic words are known or fold 4 has no clean documents.
     """
     ship_code_by_value()
     counts = letter_counts(docs)
@@ -268,7 +269,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> tuple[
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), batch.column(1)], ["x", "label"])
 
     rows = sample.where("fold = 4").select("text", "label").mapInArrow(inputs, "x array<double>, label int").collect()  # five numbers for each row of the sample
-    if not rows:
+    if not weights or all(r.label for r in rows):
         return counts, weights, np.zeros(5)
     return counts, weights, fit_logistic(np.array([r.x for r in rows]), np.array([r.label for r in rows], float))
 

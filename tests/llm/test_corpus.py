@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from pedalcast.llm import byte_convolution, curriculum, dart_minhash, html_regions, noisy_toxicity, phrase_fingerprints, recompression, sentencepiece_bpe, topk, warc
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -227,6 +228,13 @@ def test_toxicity_sees_through_disguise(spark):
     assert [scores[i] > 0.5 for i in range(4)] == [True, True, True, False]
 
 
+@pytest.mark.parametrize("toxic", [None, 1])
+def test_all_documents_stay_without_a_toxicity_model(spark, tmp_path, toxic):
+    docs = some_docs(spark, ["a nice day", "another day", None] * 10)
+    spark.createDataFrame([(i, toxic) for i in range(30)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 30
+
+
 def test_quality_on_held_out_texts(spark):
     docs, labels = labelled(spark, lambda w, r: " ".join(x for x in w for _ in range(6)), lambda w, r: " ".join(w), "quality")
     scored = byte_convolution.score(docs, byte_convolution.train(docs, labels)).collect()
