@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import byte_convolution, curriculum, dart_minhash, html_regions, noisy_toxicity, recompression, sentencepiece_bpe, topk
+from pedalcast.llm import bit_sliced_search, byte_convolution, curriculum, dart_minhash, html_regions, noisy_toxicity, recompression, sentencepiece_bpe, topk
 from pedalcast.llm.labelled import fold
 
 
@@ -70,3 +70,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return predictions(byte_convolution.score(docs, byte_convolution.train(docs, table(spark, data_dir, "labels"))), "quality", 0.3)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return bit_sliced_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
