@@ -62,7 +62,7 @@ def first(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def whole(score) -> int:
+def in_range(score) -> int:
     return max(-HIGHEST, min(HIGHEST, int(score)))
 
 
@@ -110,9 +110,9 @@ def hard_negatives(vectors: DataFrame, anchors: str, key: str = "vec_id", vector
     ship_code_by_value()
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "hard-negatives")
     sound = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False)))
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    floored = F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("double"))
     known = vectors.where(sound & F.col(label).isNotNull() & F.col(key).isNotNull())
-    known.select(F.col(key).cast("long").alias("id"), F.col(label).cast("long").alias("label"), whole.alias("v")).write.parquet(f"{folder}/rows")
+    known.select(F.col(key).cast("long").alias("id"), F.col(label).cast("long").alias("label"), floored.alias("v")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     asked = rows.where(anchors).groupBy("id").agg(F.min(F.struct("label", "v")).alias("a")).select("id", "a.label", "a.v")
     sizes = asked.count(), rows.count()
@@ -122,7 +122,7 @@ def hard_negatives(vectors: DataFrame, anchors: str, key: str = "vec_id", vector
         for one in some.itertuples():
             alive = np.flatnonzero((labels == one.label) & (ids != one.id))
             alive, scores = scan(columns, least, most, one.v, alive, [(-np.inf, np.inf)], positives)
-            yield from ((one.id, ids[alive[i]], whole(scores[i])) for i in first(ids[alive], scores, positives))
+            yield from ((one.id, ids[alive[i]], in_range(scores[i])) for i in first(ids[alive], scores, positives))
 
     def other_labels(some, columns, ids, labels):
         least, most = columns.min(axis=1), columns.max(axis=1)
@@ -132,7 +132,7 @@ def hard_negatives(vectors: DataFrame, anchors: str, key: str = "vec_id", vector
             for window, (low, high) in zip(one.windows, windows):
                 inside = np.flatnonzero((scores >= low) & (scores <= high))
                 for i in inside[first(ids[alive[inside]], scores[inside], negatives)]:
-                    yield one.id, window["positive_id"], window["place"], ids[alive[i]], high, whole(scores[i])
+                    yield one.id, window["positive_id"], window["place"], ids[alive[i]], high, in_range(scores[i])
 
     nearest = in_groups(asked, rows, same_label, "anchor_id long, positive_id long, score long", *sizes)
     nearest = best_of(nearest, ["anchor_id"], "score", "positive_id", positives)
