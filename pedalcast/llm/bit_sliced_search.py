@@ -38,6 +38,8 @@ BITS_PER_ENTRY, BITS_SET = 16, 8
 LEVELS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 25, 50)
 #: Queries that meet a block together.
 QUERIES_PER_PART = 500
+#: Larger query sets aren't sent to every task, but dealt with the blocks.
+MOST_BROADCAST_BYTES = 2**26
 
 INDEX_SCHEMA = "width long, doc_ids array<long>, lengths array<long>, slices binary, terms array<string>, holders array<long>"
 
@@ -207,12 +209,16 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
     asked.join(held, "term").select(part.alias("part"), "item_id", "term", "times", weight.alias("weight")).write.parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
     vocabulary = asked.select("term").distinct()
+    query_bytes = asked.agg(F.sum(F.length("term") * 4 + 60)).first()[0] or 0
+    salts = 1 if query_bytes <= MOST_BROADCAST_BYTES else int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def candidates(least: DataFrame | None, k: int | None, name: str) -> DataFrame:
         some = asked.withColumn("least", F.lit(1)) if least is None else asked.join(least, "item_id", "left").fillna(1, "least")
         packed = some.groupBy("part").agg(F.collect_list(F.struct("item_id", "term", "times", "weight", F.col("least").cast("double").alias("least"))).alias("asked"))
-        blocks = index.select("width", "doc_ids", "lengths", "slices", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-        found = blocks.join(packed, "part").mapInArrow(bound_documents(n_docs, n_terms, k), "item_id long, doc_id long, bound double")
+        salt = F.pmod(F.xxhash64("doc_ids"), F.lit(salts)).cast("int").alias("salt")
+        blocks = index.select("width", "doc_ids", "lengths", "slices", salt, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+        packed = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+        found = blocks.join(F.broadcast(packed) if salts == 1 else packed.hint("merge"), ["part", "salt"]).mapInArrow(bound_documents(n_docs, n_terms, k), "item_id long, doc_id long, bound double")
         if k is not None:
             found = found.withColumn("place", F.row_number().over(W.partitionBy("item_id").orderBy(F.col("bound").desc(), "doc_id"))).where(F.col("place") <= k)
         found.select("item_id", "doc_id").distinct().write.parquet(f"{folder}/{name}")

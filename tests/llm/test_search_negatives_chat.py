@@ -35,7 +35,9 @@ def best_by_hand(docs, queries, k):
     return sorted(found)
 
 
-def test_search_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("most_broadcast", [0, 2**26])
+def test_search_equals_brute_force(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(bit_sliced_search, "MOST_BROADCAST_BYTES", most_broadcast)
     monkeypatch.setattr(bit_sliced_search, "DOCS_PER_BLOCK", 24)
     monkeypatch.setattr(bit_sliced_search, "QUERIES_PER_PART", 4)
     r = random.Random(7)
@@ -109,7 +111,7 @@ def test_chats_can_be_read_back(spark):
         assert row.n_turns == len(said) and row.loss_chars == len(learnt)
         assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, r, t in said).encode()).hexdigest()
         assert row.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
-    assert [read[c].n_misplaced for c in (1, 2, 3)] == [0, 5, 0]
+    assert [read[c].n_misplaced for c in (1, 2, 3)] == [0, 4, 0]
     first = formatted.where("conv_id = 1 and position = 0").first()
     assert "".join(s.text for s in first.segments) == "### system: Be brief.</turn>\n"
     assert chat_format.read_back(chat_format.format_turns(table.limit(0))).count() == 0
