@@ -15,7 +15,7 @@ the small penalised systems are solved.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -55,6 +55,14 @@ class GamSpec:
     lam: float | None = None
     info: dict = field(default_factory=dict)
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(t.feature for t in self.terms)
+
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Logs of the expected counts of an array of rows."""
+        return lambda X: design(self, X) @ self.coef
+
     @property
     def n_coef(self) -> int:
         return 1 + sum(t.size for t in self.terms)
@@ -249,21 +257,6 @@ def fit_pooled(rows: DataFrame, terms: Sequence[tuple[str, str]], label: str, la
     return spec
 
 
-def predict_rows(rows: DataFrame, spec: GamSpec, features: Sequence[str], name: str = "prediction") -> DataFrame:
-    """Expected counts exp(X beta) of each row, computed per batch."""
-    cols = rows.columns
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            X = design(spec, pdf[list(features)].to_numpy(dtype=float))
-            pdf = pdf.copy()
-            pdf[name] = np.exp(X @ spec.coef)
-            yield pdf
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields) + f", {name} double"
-    return rows.select(*cols).mapInPandas(run, schema)
-
-
 KINDS = {"f": "factor", "s": "spline", "cp": "cyclic"}
 EFFECT_SCHEMA = "feature string, kind string, x double, effect double, lower double, upper double"
 

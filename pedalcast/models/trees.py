@@ -88,99 +88,97 @@ class TreeEnsemble:
         return self.base + sum(t.expected_value() for t in self.trees)
 
 
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Log-scale outputs for an array of rows: all trees go down one level at a time."""
+        starts = np.cumsum([0, *(len(t.feature) for t in self.trees)])
+        joined = lambda part: np.concatenate([np.asarray(getattr(t, part)) for t in self.trees] or [np.empty(0)])
+        feature, threshold, value = joined("feature").astype(int), joined("threshold"), joined("value")
+        offset, own = np.repeat(starts[:-1], np.diff(starts)), np.arange(starts[-1])
+        left, right = (np.where(joined(side) < 0, own, joined(side) + offset).astype(int) for side in ("left", "right"))
+
+        def log_means(X: np.ndarray) -> np.ndarray:
+            at = np.tile(starts[:-1], (len(X), 1))
+            while True:
+                below = np.where(np.take_along_axis(X, np.maximum(feature[at], 0), axis=1) < threshold[at], left[at], right[at])
+                if (below == at).all():
+                    return self.base + value[at].sum(axis=1)
+                at = below
+
+        return log_means
+
+
 # ------------------------------------------------------------- TreeSHAP ---
 
+ROWS_PER_STEP = 256
 
-class _Path:
-    """The unique path of features met from the root, with their fractions.
 
-    ``zero`` is the share of cover that flows down the path when the feature
-    is unknown, ``one`` is 1 when the row itself follows the path, and
-    ``w`` holds the permutation weights of every subset size.
+@dataclass(frozen=True)
+class Leaves:
+    """What each leaf of a tree asks of the features on its path; arrays are (leaf, position), a repeated feature takes one position.
+
+    A row meets the condition of a position if low <= x < high. ``share`` is
+    the part of the cover that meets it when the feature is unknown. Unused
+    positions have feature -1 and hold for every row.
     """
 
-    __slots__ = ("d", "zero", "one", "w")
-
-    def __init__(self, d=(), zero=(), one=(), w=()):
-        self.d, self.zero, self.one, self.w = list(d), list(zero), list(one), list(w)
-
-    def copy(self) -> _Path:
-        return _Path(self.d, self.zero, self.one, self.w)
-
-    def extend(self, zero: float, one: float, d: int) -> None:
-        n = len(self.d)
-        self.d.append(d)
-        self.zero.append(zero)
-        self.one.append(one)
-        self.w.append(1.0 if n == 0 else 0.0)
-        for i in range(n - 1, -1, -1):
-            self.w[i + 1] += one * self.w[i] * (i + 1) / (n + 1)
-            self.w[i] = zero * self.w[i] * (n - i) / (n + 1)
-
-    def unwind(self, k: int) -> None:
-        """Remove element ``k`` from the path, undoing its extension."""
-        n = len(self.d) - 1
-        one, zero = self.one[k], self.zero[k]
-        carry = self.w[n]
-        for i in range(n - 1, -1, -1):
-            if one != 0:
-                keep = self.w[i]
-                self.w[i] = carry * (n + 1) / ((i + 1) * one)
-                carry = keep - self.w[i] * zero * (n - i) / (n + 1)
-            else:
-                self.w[i] = self.w[i] * (n + 1) / (zero * (n - i))
-        for lst in (self.d, self.zero, self.one):
-            del lst[k]
-        del self.w[n]
-
-    def unwound_sum(self, k: int) -> float:
-        """Total permutation weight of the path with element ``k`` removed."""
-        n = len(self.d) - 1
-        one, zero = self.one[k], self.zero[k]
-        carry = self.w[n]
-        total = 0.0
-        for i in range(n - 1, -1, -1):
-            if one != 0:
-                part = carry * (n + 1) / ((i + 1) * one)
-                total += part
-                carry = self.w[i] - part * zero * (n - i) / (n + 1)
-            else:
-                total += self.w[i] * (n + 1) / (zero * (n - i))
-        return total
-
-
-def tree_shap(tree: Tree, x: Sequence[float], n_features: int) -> np.ndarray:
-    """Exact path-dependent Shapley values of one tree for one row."""
-    phi = np.zeros(n_features)
-
-    def walk(i: int, path: _Path, zero: float, one: float, d: int) -> None:
-        path = path.copy()
-        path.extend(zero, one, d)
-        if tree.is_leaf(i):
-            v = tree.value[i]
-            for k in range(1, len(path.d)):
-                phi[path.d[k]] += path.unwound_sum(k) * (path.one[k] - path.zero[k]) * v
-            return
-        f = tree.feature[i]
-        hot, cold = (tree.left[i], tree.right[i]) if x[f] < tree.threshold[i] else (tree.right[i], tree.left[i])
-        in_zero, in_one = 1.0, 1.0
-        if f in path.d[1:]:
-            k = path.d.index(f, 1)
-            in_zero, in_one = path.zero[k], path.one[k]
-            path.unwind(k)
-        c = tree.cover[i]
-        walk(hot, path, in_zero * tree.cover[hot] / c, in_one, f)
-        walk(cold, path, in_zero * tree.cover[cold] / c, 0.0, f)
-
-    walk(0, _Path(), 1.0, 1.0, -1)
-    return phi
-
-
-def ensemble_shap(ens: TreeEnsemble, x: Sequence[float]) -> np.ndarray:
-    phi = np.zeros(len(ens.features))
-    for t in ens.trees:
-        phi += tree_shap(t, x, len(ens.features))
-    return phi
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+
+
+def leaves_of(tree: Tree) -> Leaves:
+    paths, open_nodes = [], [(0, {})]
+    while open_nodes:
+        node, asked = open_nodes.pop()
+        if tree.is_leaf(node):
+            paths.append((tree.value[node], asked))
+            continue
+        f, cut = tree.feature[node], tree.threshold[node]
+        low, high, share = asked.get(f, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((tree.left[node], (low, min(high, cut))), (tree.right[node], (max(low, cut), high))):
+            open_nodes.append((child, asked | {f: (*bounds, share * tree.cover[child] / tree.cover[node])}))
+    width = max(1, *(len(asked) for _, asked in paths))
+    table = np.tile([-1.0, -np.inf, np.inf, 1.0], (len(paths), width, 1))
+    for row, (_, asked) in zip(table, paths):
+        for place, (f, condition) in zip(row, asked.items()):
+            place[:] = f, *condition
+    return Leaves(table[..., 0].astype(int), *(table[..., i] for i in (1, 2, 3)), np.array([value for value, _ in paths]))
+
+
+def tree_shap(tree: Tree, X: np.ndarray) -> np.ndarray:
+    """Exact path-dependent Shapley values of one tree, (row, feature), for all rows at once.
+
+    With known features S a leaf adds its value times a product over its path:
+    1 or 0 for a known feature, its share for an unknown one. The Shapley value
+    of a feature averages over all orders in which features become known. That
+    average equals an integral over the chance t that each other feature is
+    known. The integrand is a polynomial in t, so a Gauss rule gives it exactly.
+    """
+    leaves, out = leaves_of(tree), np.zeros(X.shape)
+    width = leaves.feature.shape[1]
+    points, weights = np.polynomial.legendre.leggauss(width // 2 + 1)
+    for start in range(0, len(X), ROWS_PER_STEP):
+        x = X[start : start + ROWS_PER_STEP][:, np.maximum(leaves.feature, 0)]
+        # A missing value never lies below a threshold, so it goes right.
+        met = ((leaves.feature < 0) | (~(x < leaves.low) & ((x < leaves.high) | np.isinf(leaves.high)))).astype(float)
+        others = np.zeros(met.shape)
+        for t, weight in zip((points + 1) / 2, weights / 2):
+            factor = t * met + (1 - t) * leaves.share
+            before, after = np.ones(met.shape), np.ones(met.shape)
+            np.cumprod(factor[..., :-1], axis=-1, out=before[..., 1:])
+            np.cumprod(factor[..., :0:-1], axis=-1, out=after[..., -2::-1])
+            others += weight * before * after
+        part = others * (met - leaves.share) * leaves.value[:, None]
+        for f in range(X.shape[1]):
+            out[start : start + ROWS_PER_STEP, f] += part[:, leaves.feature == f].sum(axis=1)
+    return out
+
+
+def ensemble_shap(ens: TreeEnsemble, X: np.ndarray) -> np.ndarray:
+    """Shapley values of all trees, (row, feature)."""
+    return sum((tree_shap(t, X) for t in ens.trees), np.zeros(X.shape))
 
 
 def attributions(rows: DataFrame, ens: TreeEnsemble, keys: Sequence[str]) -> DataFrame:
@@ -199,7 +197,7 @@ def attributions(rows: DataFrame, ens: TreeEnsemble, keys: Sequence[str]) -> Dat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             x = pdf[feat_cols].to_numpy(dtype=float)
-            phi = np.array([ensemble_shap(ens, row) for row in x]).reshape(len(pdf), len(feats))
+            phi = ensemble_shap(ens, x)
             out = {k: np.repeat(pdf[c].to_numpy(), len(feats)) for k, c in zip(keys, key_cols)}
             out["feature"] = np.tile(np.array(feats, dtype=object), len(pdf))
             out["value"] = phi.reshape(-1)

@@ -1,24 +1,28 @@
 """Scoring and multi-step forecasting of demand series.
 
-A model is anything that turns a feature accessor into a Spark column of the
-log of expected rides: log-linear models and tree ensembles both compile to
-plain column expressions, so scoring stays inside generated JVM code.
+A model either turns a feature accessor into a Spark column of the log of
+expected rides (``log_mean``), so that scoring stays inside generated JVM code,
+or scores arrays of rows (``scorer``), as fitted trees and additive models do.
 
 Recursive forecasting feeds each unrounded prediction back as the next
 step's first lag. Each series' future steps (bounded by the horizon) are
-gathered into one array and folded with ``aggregate``; series are spread
-over tasks and no Python runs per row.
+gathered into one array. A column model folds it with ``aggregate``; an array
+model takes one step of all series of a batch at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalcast.functions.numeric import is_finite, round_half_even_long, truncate_to_long
+from pedalcast.session import ship_code_by_value
 
 FeatureAccessor = Callable[[str], Column]
 
@@ -51,6 +55,19 @@ def predict(df: DataFrame, model, name: str = "prediction") -> DataFrame:
     return df.withColumn(name, F.exp(model.log_mean(F.col)))
 
 
+def predict_arrays(df: DataFrame, model, name: str = "prediction") -> DataFrame:
+    """Add the expected count of each row, by a model that scores arrays."""
+    ship_code_by_value()
+    features = list(model.features)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log_means = model.scorer()
+        for rows in batches:
+            yield rows.assign(**{name: np.exp(log_means(rows[features].to_numpy(float)))})
+
+    return df.mapInPandas(run, T.StructType([*df.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
 def rows_with_finite_features(df: DataFrame, features: Sequence[str]) -> Column:
     cond = F.lit(True)
     for f in features:
@@ -78,6 +95,8 @@ def recursive_forecast(
         F.array_sort(F.collect_list(F.struct("step", "period", *step_features))).alias("_steps")
     )
     series = packed.join(seed.select(*keys, "lag1", "lag2"), list(keys))
+    if hasattr(model, "scorer"):
+        return steps_by_arrays(series, model, keys, lag_features)
     out_type = "array<struct<step:int,period:date,prediction:double,lag1:double,lag2:double>>"
     init = F.struct(
         F.col("lag1").cast("double").alias("lag1"),
@@ -107,6 +126,40 @@ def recursive_forecast(
     return folded.select(*keys, F.inline("_out"))
 
 
+def steps_by_arrays(series: DataFrame, model, keys: Sequence[str], lag_features: tuple[str, str]) -> DataFrame:
+    """``recursive_forecast`` of packed series (keys, _steps, lag1, lag2) for a model that scores arrays."""
+    ship_code_by_value()
+    features = list(model.features)
+    known = [f for f in features if f not in lag_features]
+    places = [features.index(f) if f in features else None for f in lag_features]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log_means = model.scorer()
+        for some in batches:
+            lengths = some["_x"].map(len).to_numpy()
+            table = np.full((len(some), lengths.max(initial=0), len(features)), np.nan)
+            for rows, x in zip(table, some["_x"]):
+                rows[: len(x), [features.index(f) for f in known]] = np.stack(x) if len(x) else np.empty((0, len(known)))
+            lags, out = some[["lag1", "lag2"]].to_numpy(float), np.empty((len(some), table.shape[1], 3))
+            for step in range(table.shape[1]):
+                for place, lag in zip(places, lags.T):
+                    if place is not None:
+                        table[:, step, place] = lag
+                now = np.exp(log_means(table[:, step]))
+                out[:, step] = np.column_stack([now, lags])
+                lags = np.column_stack([now, lags[:, 0]])
+            yield some.drop(columns=["_x", "lag1", "lag2"]).assign(_out=[list(map(list, o[:n])) for o, n in zip(out, lengths)])
+
+    x = F.transform("_steps", lambda s: F.array(*[s[f].cast("double") for f in known]))
+    kept = series.select(*keys, "_steps", x.alias("_x"), "lag1", "lag2")
+    names = [F.transform("_steps", lambda s: s["step"].cast("int")).alias("_step"), F.transform("_steps", lambda s: F.unix_date(s["period"])).alias("_day")]
+    schema = T.StructType([*series.select(*keys).schema.fields, *(T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("_step", "_day")), T.StructField("_out", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    done = kept.select(*keys, *names, "_x", "lag1", "lag2").mapInPandas(run, schema)
+    each = done.select(*keys, F.explode(F.arrays_zip("_step", "_day", "_out")).alias("_s"))
+    values = [F.col("_s._out")[i].alias(c) for i, c in enumerate(("prediction", "lag1", "lag2"))]
+    return each.select(*keys, F.col("_s._step").alias("step"), F.date_from_unix_date("_s._day").alias("period"), *values)
+
+
 def combine_by_period(forecasts: DataFrame, value: str = "prediction") -> DataFrame:
     """Sum any number of series' forecasts per period; count contributing series."""
     return forecasts.groupBy("period").agg(

@@ -67,7 +67,7 @@ def default_as_of(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("kind") == "forecast").agg(F.max(F.to_date("requested_at")).alias("as_of"))
 
 
-def _with_as_of(df: DataFrame, payloads: DataFrame, as_of) -> DataFrame:
+def with_as_of(df: DataFrame, payloads: DataFrame, as_of) -> DataFrame:
     if as_of is None:
         # A one-row frame: broadcasting it is bounded by construction.
         return df.crossJoin(F.broadcast(default_as_of(payloads)))
@@ -77,7 +77,7 @@ def _with_as_of(df: DataFrame, payloads: DataFrame, as_of) -> DataFrame:
 def flatten_forecast(payloads: DataFrame, as_of=None, days: int = FORECAST_DAYS) -> DataFrame:
     """Days ``as_of`` to ``as_of + days - 1`` of the newest valid forecast made by ``as_of``."""
     forecasts = parse_weather(distinct_payloads(payloads.where(F.col("kind") == "forecast")))
-    valid = _with_as_of(forecasts.where(F.col("problem").isNull()), payloads, as_of).where(
+    valid = with_as_of(forecasts.where(F.col("problem").isNull()), payloads, as_of).where(
         F.to_date("requested_at") <= F.col("as_of")
     )
     newest = valid.groupBy("as_of").agg(

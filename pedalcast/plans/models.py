@@ -14,6 +14,7 @@ from pedalcast.models import gam as GA
 from pedalcast.models import sarima as SA
 from pedalcast.operators import evaluation as EV
 from pedalcast.operators import features as FE
+from pedalcast.operators import forecast as FC
 from pedalcast.operators import marts as M
 from pedalcast.operators.features import GRAIN_SPECS
 from pedalcast.plans import features as PF
@@ -170,7 +171,7 @@ def poisson_gam_fit(spark: SparkSession, data_dir: str, grain: str = "week") ->
     feats = [f for f, _ in terms]
     rows = _split_mart(spark, data_dir, grain)
     spec = GA.fit_pooled(rows.where(F.col("split") == "train"), terms, FE.LABEL)
-    hold = GA.predict_rows(rows.where(F.col("split") == "holdout").select(*feats, FE.LABEL), spec, feats)
+    hold = FC.predict_arrays(rows.where(F.col("split") == "holdout").select(*feats, FE.LABEL), spec)
     m = EV.regression_metrics(hold, FE.LABEL, "prediction").first()
     names = ["intercept"] + [f"{t.feature}:{t.kind}:{i}" for t in spec.terms for i in range(t.size)]
     rows_out = [(f"gam_{grain}", i, n, float(c), float(np.sqrt(max(spec.cov[i, i], 0.0)))) for i, (n, c) in enumerate(zip(names, spec.coef))]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pedalcast.operators import marts as M
 from pedalcast.operators import quality as Q
 from pedalcast.operators.staging import modelled_types, ride_groups, type_code
+from pedalcast.plans.history import ride_counts, saved
 from pedalcast.plans.marts import current_weather, fact
-from pedalcast.session import run_folder
 
 WEATHER_REQUIRED = ("weather_date", "temperature_2m_mean", "precipitation_sum", "rain_sum", "snowfall_sum", "weather_code")
 MART_REQUIRED = {
@@ -28,10 +28,7 @@ HISTORY_NEEDS = {"day": (365, 90), "week": (52, 0), "month": (12, 0)}
 
 def saved_ride_groups(fact_rows: DataFrame) -> DataFrame:
     """The fact's ride groups, written once so that no check or mart scans the fact again."""
-    spark = fact_rows.sparkSession
-    path = run_folder(spark, "ride-groups")
-    ride_groups(fact_rows).write.parquet(path)
-    return spark.read.parquet(path)
+    return saved(ride_groups(fact_rows), "ride-groups")
 
 
 def not_null_report(groups: DataFrame, weather: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
@@ -66,7 +63,7 @@ def full_report(groups: DataFrame, weather: DataFrame, marts: dict[str, DataFram
 
 def build_marts(groups: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
     """The three marts from the fact's ride groups."""
-    counts = modelled_types(groups).select("day", type_code().alias("rideable_type"), "rides")
+    counts = ride_counts(groups)
     return {
         "mart_daily": M.mart_daily(counts, weather),
         "mart_weekly": M.mart_weekly(counts, weather),
@@ -101,7 +98,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_history(spark: SparkSession, data_dir: str, grain: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Per grain and type: periods with rides, the last one, and whether it can be split."""
-    counts = M.daily_counts(fact(spark, data_dir))
+    counts = saved(M.daily_counts(fact(spark, data_dir)), "ride-counts")
     grains = [grain] if grain else list(HISTORY_NEEDS)
     as_of_col = F.lit(as_of).cast("date") if as_of else F.current_date()
     parts = []

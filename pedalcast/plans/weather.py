@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators import weather as W
-from pedalcast.operators.staging import modelled_types
+from pedalcast.plans.history import History
 from pedalcast.plans.marts import current_weather, fact
 from pedalcast.session import run_folder
 from pedalcast.sources import tables as T
@@ -63,27 +63,11 @@ def climatology_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.climatology_mean(W.climatology(current_weather(spark, data_dir)))
 
 
-def _bounds(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    bounds = W.last_trip_monday(modelled_types(fact(spark, data_dir)))
-    if as_of is None:
-        return bounds.crossJoin(W.default_as_of(T.weather_payloads(spark, data_dir)))
-    return bounds.withColumn("as_of", W._date(as_of))
-
-
-def _daily_ahead(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, DataFrame]:
-    payloads = T.weather_payloads(spark, data_dir)
-    bounds = _bounds(spark, data_dir, as_of)
-    forecast = W.flatten_forecast(payloads, as_of)
-    return W.union_weather(current_weather(spark, data_dir), forecast, bounds), bounds
-
-
 def union_weather(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Observed days after the last trip week up to yesterday plus the 14-day forecast."""
-    daily, _ = _daily_ahead(spark, data_dir, as_of)
-    return daily
+    return History.of(spark, data_dir).daily_ahead(as_of)
 
 
 def weather_outlook(spark: SparkSession, data_dir: str, as_of=None, weeks: int = W.OUTLOOK_WEEKS) -> DataFrame:
     """Gap-free weekly weather for the 104 weeks after the last trip week."""
-    daily, bounds = _daily_ahead(spark, data_dir, as_of)
-    return W.outlook(current_weather(spark, data_dir), daily, bounds, weeks)
+    return History.of(spark, data_dir).outlook(as_of, weeks)

@@ -56,9 +56,13 @@ def test_tree_shap_equals_brute_force_shapley():
                     w = math.factorial(size) * math.factorial(nf - size - 1) / math.factorial(nf)
                     tot += w * (v(set(S) | {j}) - v(set(S)))
             want.append(tot)
-        got = ensemble_shap(ens, x)
+        got = ensemble_shap(ens, np.array([x]))[0]
         assert np.allclose(got, want, atol=1e-12)
         assert abs(ens.expected_value() + got.sum() - ens.log_output(x)) < 1e-12
+    rows = np.array([[rng.choice([rng.uniform(0, 1), math.nan, math.inf]) for _ in range(nf)] for _ in range(600)])
+    outputs = [ens.log_output(row) for row in rows]
+    assert np.allclose(ens.scorer()(rows), outputs, atol=1e-12)
+    assert np.allclose(ens.expected_value() + ensemble_shap(ens, rows).sum(axis=1), outputs, atol=1e-12)
 
 
 def test_sarima_recovers_ar_coefficient_with_gaps():
