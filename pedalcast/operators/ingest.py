@@ -129,15 +129,15 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def monthly_before_after(fact: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
-    """Monthly marts without the batch's rows and with all rows, from one scan.
+def monthly_before_after(groups: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Monthly marts without the batch's rides and with all rides.
 
-    Daily counts carry the batch's share, so "before" is "after" minus it.
+    ``groups`` counts the rides of the modelled types by batch, type and day (in
+    ``started_at``). "Before" is "after" less the batch's share of each day.
     """
-    staged = modelled_types(fact.select("started_at", "rideable_type", "batch"))
-    counts = staged.groupBy(F.to_date("started_at").alias("day"), type_code().alias("rideable_type")).agg(
-        F.count(F.lit(1)).alias("rides_all"),
-        F.count_if(F.col("batch") == F.lit(batch)).alias("rides_batch"),
+    counts = groups.groupBy(F.col("started_at").alias("day"), type_code().alias("rideable_type")).agg(
+        F.sum("rides").alias("rides_all"),
+        F.sum(F.when(F.col("batch") == F.lit(batch), F.col("rides")).otherwise(0)).alias("rides_batch"),
     )
     after = counts.select("day", "rideable_type", F.col("rides_all").alias("rides"))
     before = counts.select("day", "rideable_type", (F.col("rides_all") - F.col("rides_batch")).alias("rides")).where(
@@ -163,12 +163,3 @@ def restated_rows(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("rides_lastmonth_b").alias("lastmonth_before"),
         F.col("rides_lastmonth_a").alias("lastmonth_after"),
     )
-
-
-def refresh_changed(mart: DataFrame, rebuilt: DataFrame, changed_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace only the changed rows of a mart with their rebuilt values."""
-    k = changed_keys.select(*keys).distinct()
-    kept = mart.join(k, list(keys), "left_anti")
-    fresh = rebuilt.join(k, list(keys), "left_semi")
-    return kept.unionByName(fresh)
-

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pedalcast.operators import ingest as I
 from pedalcast.operators import weather as W
 from pedalcast.operators.quality import require_passed
-from pedalcast.operators.staging import batch_name, is_trip_file, stage_trips, stage_weather
+from pedalcast.operators.staging import batch_name, is_trip_file, modelled_types, stage_trips, stage_weather
 from pedalcast.operators.staging import current_weather as newest_weather
+from pedalcast.plans.history import saved
 from pedalcast.plans.marts import fact
 from pedalcast.plans.quality import build_marts, full_report, saved_ride_groups
 from pedalcast.session import run_folder
 from pedalcast.sources import archives as A
 from pedalcast.sources import csv_files as C
+from pedalcast.sources import snapshots
 from pedalcast.sources import tables as T
 
 
@@ -68,8 +70,13 @@ def known_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> DataFrame
     return known
 
 
-def batch_commit(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None, ledger_path: str | None = None) -> DataFrame:
-    """Append the loaded batches that are not committed yet to the ledger; return the rows appended."""
+def batch_commit(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None, ledger_path: str | None = None, checks: DataFrame | None = None) -> DataFrame:
+    """Append the loaded batches that are not committed yet to the ledger; return the rows appended.
+
+    Call it last, with the run's report of table ``checks``: a failed one raises and commits nothing.
+    """
+    if checks is not None:
+        require_passed(checks)
     path = ledger_path or f"{run_folder(spark, 'ledger')}/processed_files"
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     known = known_ledger(spark, T.processed_files(spark, data_dir), path)
@@ -78,8 +85,12 @@ def batch_commit(spark: SparkSession, data_dir: str, run_time: dt.datetime | Non
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
-    """Monthly mart rows that a batch changes, including earlier months through late rows."""
-    f = fact(spark, data_dir)
+    """Monthly mart rows that a batch changes, including earlier months through late rows.
+
+    ``pedalcast.streaming.live_marts`` keeps marts current by rebuilding only such rows.
+    """
+    staged = modelled_types(fact(spark, data_dir)).groupBy("batch", "rideable_type", F.to_date("started_at").alias("started_at"))
+    f = saved(staged.agg(F.count(F.lit(1)).alias("rides")), "batch-days")
     if batch is None:
         top = f.agg(F.max("batch").alias("b")).first()
         batch = top["b"] if top else None
@@ -89,13 +100,6 @@ def late_row_restatement(spark: SparkSession, data_dir: str, batch: str | None =
     return I.restated_rows(before, after)
 
 
-def refresh_monthly_mart(spark: SparkSession, data_dir: str, batch: str) -> DataFrame:
-    """The monthly mart before a batch, with only the rows the batch changes rebuilt."""
-    before, after = I.monthly_before_after(fact(spark, data_dir), batch)
-    changed = I.restated_rows(before, after)
-    return I.refresh_changed(before, after, changed, ["year_month", "rideable_type"])
-
-
 MART_EXPORT_ORDER = {
     "daily": ("mart_daily", "year_day", "rides_lastday"),
     "weekly": ("mart_weekly", "year_week", "rides_lastweek"),
@@ -222,15 +226,16 @@ def monthly_run(
     weather = newest_weather(weather_loads)
     if bounds and bounds["lo"] is not None:
         weather = W.refresh_from_payloads(weather, payloads, bounds["lo"], bounds["hi"])
-    weather_path = f"{warehouse}/weather_daily/{uuid.uuid4().hex[:8]}"
-    weather.write.mode("overwrite").parquet(weather_path)
-    weather = spark.read.parquet(weather_path)
+    folder = f"{warehouse}/data/{uuid.uuid4().hex}"
+    weather.write.parquet(f"{folder}/weather_daily")
+    weather = spark.read.parquet(f"{folder}/weather_daily")
 
     groups = saved_ride_groups(fact_all)
     built = build_marts(groups, weather)
     for name, df in built.items():
-        df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
-    tables = {name: spark.read.parquet(f"{warehouse}/{name}") for name in built}
+        df.write.parquet(f"{folder}/{name}")
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in built}
+    snapshots.publish(spark, warehouse, {name: {"all": f"{folder}/{name}"} for name in ("weather_daily", *built)})
     report = full_report(groups, weather, tables)
     report.write.mode("overwrite").parquet(f"{warehouse}/checks")
     passed = spark.read.parquet(f"{warehouse}/checks").where("table_name = 'all'").first()["passed"]

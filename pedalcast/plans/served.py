@@ -71,19 +71,20 @@ def daily_steps(history: History, model, steps: int = 14, as_of=None) -> DataFra
     """Recursive daily forecast per vehicle type from the day after the last ride on.
 
     A day without weather of its own takes its week's mean temperature and a
-    seventh of its rain and snow. Snow counts as such from 0.1 cm on.
+    seventh of its rain and snow; in a week without any, the next known
+    temperature and no rain. Snow counts as such from 0.1 cm on.
     """
     days = steps_after(history, "last_day", "day", steps).withColumnRenamed("period_number", "day_of_year")
     own = history.daily_ahead(as_of).select(F.col("weather_date").alias("period"), "temperature_2m_mean", "rain_sum", "snowfall_sum")
     week = history.outlook(as_of).select(F.col("week_start").alias("_monday"), "avg_temp", F.col("total_rain").alias("_rain"), F.col("total_snow").alias("_snow"))
     # Both sides have a row per day or week ahead.
     joined = days.join(F.broadcast(own), "period", "left").withColumn("_monday", cal.week_start("period")).join(F.broadcast(week), "_monday", "left")
+    known, later = F.coalesce("temperature_2m_mean", "avg_temp"), Window.partitionBy("rideable_type").orderBy("period").rowsBetween(0, Window.unboundedFollowing)
     weekday, snow = cal.iso_weekday("period"), F.coalesce("snowfall_sum", F.col("_snow") / 7, F.lit(0.0))
     horizon = joined.withColumns({
-        "month": cal.calendar_month("period"), "day_of_week": weekday, "is_weekend": cal.is_weekend(weekday), "temp": F.coalesce("temperature_2m_mean", "avg_temp"),
+        "month": cal.calendar_month("period"), "day_of_week": weekday, "is_weekend": cal.is_weekend(weekday), "temp": F.first(known, ignorenulls=True).over(later),
         "total_rain": F.coalesce("rain_sum", F.col("_rain") / 7, F.lit(0.0)), "total_snow": snow, "is_snow": (snow >= 0.1).cast("int"),
     })
-    # The mart lacks the last day's rides only if it is a series' first.
     seed = FE.forecast_seed(history.mart("day"), "day")
     features = {*FE.TREE_FEATURES["day"], *(f for f, _ in FE.GAM_TERMS["day"])} - {"rides_lastday"}
     return FC.recursive_forecast(horizon, seed, model, ["rideable_type"], ("rides_lastday", "rides_2days_ago"), sorted(features))

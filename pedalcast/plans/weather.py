@@ -9,6 +9,7 @@ from pedalcast.operators import weather as W
 from pedalcast.plans.history import History
 from pedalcast.plans.marts import current_weather, fact
 from pedalcast.session import run_folder
+from pedalcast.sources import snapshots
 from pedalcast.sources import tables as T
 
 
@@ -29,10 +30,8 @@ def weather_forecast_flatten(spark: SparkSession, data_dir: str, as_of=None, day
 
 
 def new_snapshot(spark: SparkSession, weather: DataFrame, path: str | None) -> DataFrame:
-    """Write a weather table to a folder of its own and return it; older snapshots stay readable."""
-    path = path or f"{run_folder(spark, 'weather')}/weather_daily"
-    weather.write.parquet(path)
-    return spark.read.parquet(path)
+    """Publish a new version of the weather table under ``path``; readers see the earlier one until it is complete."""
+    return snapshots.replace(weather, path or run_folder(spark, "weather"), "weather_daily")
 
 
 def weather_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -36,20 +36,20 @@ TRIP_COLUMN_TYPES = {
 }
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_fs(spark, path)
+    hpath, fs = hadoop_fs(spark, path)
     return fs.exists(hpath)
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
     """Paths of the files in ``folder`` whose names end with ``suffix``."""
-    hpath, fs = _hadoop_fs(spark, folder)
+    hpath, fs = hadoop_fs(spark, folder)
     return sorted(
         s.getPath().toString() for s in fs.listStatus(hpath) if s.isFile() and s.getPath().getName().endswith(suffix)
     )
@@ -58,7 +58,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[s
 def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names on the first line of a CSV file (one small read per file)."""
     jvm = spark.sparkContext._jvm
-    hpath, fs = _hadoop_fs(spark, path)
+    hpath, fs = hadoop_fs(spark, path)
     stream = fs.open(hpath)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -68,7 +68,7 @@ def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(c.strip() for c in next(csv.reader([line.lstrip("\ufeff")]), []))
 
 
-def _typed(df: DataFrame, columns: Sequence[str], timestamp_format: str | None) -> DataFrame:
+def _typed(df: DataFrame, columns: Sequence[str], timestamp_format: str | None, tags: Sequence[str]) -> DataFrame:
     out = []
     for c in columns:
         t = TRIP_COLUMN_TYPES.get(c, "string")
@@ -77,16 +77,17 @@ def _typed(df: DataFrame, columns: Sequence[str], timestamp_format: str | None)
         else:
             # ANSI casts fail the load on a malformed value instead of nulling it.
             out.append(F.col(c).cast(t).alias(c))
-    return df.select(*out, "source_file")
+    return df.select(*out, *tags)
 
 
-def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format: str | None = None) -> DataFrame:
+def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format: str | None = None, path_column: str | None = None) -> DataFrame:
     """Typed rows of the given trip CSV files, tagged with source_file and batch.
 
     ``batch`` is NULL for a file that is not a monthly trip file.
 
     Files sharing a header are read in one scan; layouts are combined by
-    column name. Columns missing from a layout are NULL.
+    column name. Columns missing from a layout are NULL. ``path_column`` names a
+    column for each row's full path, which tells equal names in several folders apart.
     """
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for p in paths:
@@ -97,15 +98,16 @@ def read_trip_csvs(spark: SparkSession, paths: Sequence[str], timestamp_format:
         raw = (
             spark.read.schema(schema)
             .option("header", True)
-            .option("multiLine", False)
+            .option("multiLine", True)  # values may hold line breaks; a file is read by one task
             .option("mode", "FAILFAST")
             .option("escape", '"')  # quotes inside a quoted value are doubled
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(files)
-            .withColumn("source_file", F.col("_metadata.file_name"))
         )
-        frames.append(_typed(raw, header, timestamp_format))
+        tags = {"source_file": "file_name"} | ({path_column: "file_path"} if path_column else {})
+        raw = raw.withColumns({column: F.col(f"_metadata.{told}") for column, told in tags.items()})
+        frames.append(_typed(raw, header, timestamp_format, list(tags)))
     if not frames:
         raise ValueError("no trip files to read")
     out = frames[0]

@@ -75,7 +75,7 @@ def start(spark: SparkSession, schema: str | None, paths: IngestPaths, files_per
             names = [r.path for r in batch_df.select("path").collect()]  # as many as files per trigger
             if not names:
                 return
-            batch_df = read_trip_csvs(batch_df.sparkSession, names).withColumn("landed", F.md5(F.col("source_file").cast("binary")))
+            batch_df = read_trip_csvs(batch_df.sparkSession, names, path_column="landed").withColumn("landed", F.md5(F.col("landed").cast("binary")))
         fact = fact_projection(batch_df, "landed")
         _replace_files(fact, paths.fact)
         _replace_files(file_daily_counts(fact), paths.counts)
@@ -105,10 +105,14 @@ def run_once(
         refresh(read_fact(spark, paths))
 
 
+def file_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Rides per day, type, batch and landed file."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(paths.counts)
+
+
 def daily_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Current rides per (day, type): the sum over the files' counts."""
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(paths.counts)
-    return counts.groupBy("day", "rideable_type").agg(F.sum("rides").cast("long").alias("rides"))
+    return file_counts(spark, paths).groupBy("day", "rideable_type").agg(F.sum("rides").cast("long").alias("rides"))
 
 
 def read_fact(spark: SparkSession, paths: IngestPaths) -> DataFrame:
