@@ -164,8 +164,8 @@ def short(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (names >> np.uint64(32)) % np.uint64(parts), names.astype(np.uint32)
 
 
-def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text", buckets: int | None = None) -> DataFrame:
-    """All columns of docs with the kept words as text, joined by one space, and ``n_words`` and ``n_removed``.
+def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text", buckets: int | None = None, counts: bool = True) -> DataFrame:
+    """All columns of docs with the kept words as text, joined by one space, and with ``counts`` n_words and n_removed, in place of any columns so named.
 
     A word goes if a window of ``size`` consecutive words covers it whose words
     also start earlier: in a document with a smaller key, or before it in the
@@ -175,6 +175,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: s
     partition) should grow with the corpus: a task holds one at a time.
     """
     ship_code_by_value()
+    told = ["n_words", "n_removed"] if counts else []
     parts = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = [c for c in docs.columns if c != text]
     rows = docs.select(
@@ -266,7 +267,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: s
     known_symbols = by_part(by_bucket(rows).applyInArrow(symbols, to)).applyInArrow(shared, fro)
     known_windows = by_part(by_bucket(rows).cogroup(by_bucket(known_symbols)).applyInArrow(candidates, to)).applyInArrow(earlier, fro)
     result = by_bucket(rows).cogroup(by_bucket(known_windows)).applyInArrow(cleaned, f"text string, n_words long, n_removed long, rest {rows.schema['rest'].dataType.simpleString()}")
-    return result.select(*(F.col(f"rest.`{c}`") if c != text else F.col("text").alias(text) for c in docs.columns), "n_words", "n_removed")
+    return result.select(*(F.col(f"rest.`{c}`") if c != text else F.col("text").alias(text) for c in docs.columns if c not in told), *told)
 
 
 def text_of(words: Words, places: np.ndarray) -> np.ndarray:

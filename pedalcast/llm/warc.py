@@ -96,7 +96,7 @@ def read_record(data: bytes, at: int) -> Record | str:
     """The record that begins at a position, or what is wrong with it."""
     if not VERSION.match(data, at):
         return "no version line"
-    if (ends := data.find(END, at, at + 65536)) < 0:
+    if (ends := data.find(END, at)) < 0:
         return "header without end"
     lines = data[at:ends].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
