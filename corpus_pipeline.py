@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 20 words or more that stand in earlier ones."""
-    return with_length(recompression.remove_repeats(docs), docs.columns)
+    return with_length(recompression.remove_repeats(docs, counts=False), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,10 +48,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The subword ids of each document of the mix."""
+    """The subword ids of each document of the mix, and its position in training.
+
+    The mix lies in files that are numbered in training order. Spark may read
+    them in another one, so rows are told apart by their place in the files.
+    """
     vocabulary = sentencepiece_bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = sentencepiece_bpe.encode_documents(docs, vocabulary, keep=("doc_id", "source"))
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.select("doc_id", "source", "text", (F.shiftleft(number, 33) + F.col("_metadata.row_index")).alias("position"))
+    encoded = sentencepiece_bpe.encode_documents(placed, vocabulary, keep=("doc_id", "source", "position"))
+    return encoded.select("doc_id", "source", "position", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
