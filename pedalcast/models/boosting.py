@@ -11,8 +11,8 @@ kept, so the trees can be explained with TreeSHAP.
 Two shapes share the split finder:
 
 * ``fit_pooled``: one model over a large table. Each tree level is one Spark
-  aggregation of gradient and hessian sums per (node, feature, bin); only
-  these histograms (nodes x features x bins) reach the driver.
+  job that adds up gradients and hessians per (node, feature, bin) in every
+  task; only these histograms (nodes x features x bins) reach the driver.
 * ``fit_arrays``: the same algorithm in NumPy for one task, used for marts and
   to run many independent fits (settings x folds) of a mart in parallel.
 """
@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.models.gam import summed
 from pedalcast.models.trees import Tree, TreeEnsemble
 from pedalcast.session import ensure_checkpoint_dir, ship_code_by_value
 
@@ -182,26 +183,83 @@ def staged_log_outputs(ens: TreeEnsemble, X: np.ndarray, sizes: Sequence[int]) -
 # ----------------------------------------------------------------- pooled ---
 
 
-def binned(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[np.ndarray]) -> DataFrame:
-    """Per row the bin of each feature (how many edges are no larger) and the label: bins, y."""
+#: Trees that tasks replay on their rows before the rows' scores are stored again.
+TREES_PER_CHECKPOINT = 10
+
+
+@dataclass(frozen=True)
+class BinTree:
+    """A tree over bins: rows whose bin of ``feature`` is at most ``cut`` go left; leaves lead to themselves."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def nodes(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each row ends in."""
+        at, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
+        while True:
+            below = np.where(bins[rows, self.feature[at]] <= self.cut[at], self.left[at], self.right[at])
+            if (below == at).all():
+                return at
+            at = below
+
+
+def bin_tree(tb: _TreeBuilder, cuts: dict[int, int]) -> BinTree:
+    own = np.arange(len(tb.feature))
+    left, right = (np.where(np.array(side) < 0, own, side) for side in (tb.left, tb.right))
+    return BinTree(np.maximum(tb.feature, 0), np.array([cuts.get(i, 0) for i in own]), left, right, np.array(tb.value))
+
+
+def unpacked(pdf: pd.DataFrame, trees: Sequence[BinTree]) -> tuple[np.ndarray, np.ndarray]:
+    """The bins (row, feature) of a batch, and its scores after these trees."""
+    bins = np.frombuffer(b"".join(pdf["bins"]), np.uint16).reshape(len(pdf), -1)
+    return bins, pdf["score"].to_numpy(float) + sum(t.value[t.nodes(bins)] for t in trees)
+
+
+def binned(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[np.ndarray], score: float) -> DataFrame:
+    """Per row the bin of each feature (how many edges are no larger), packed, the label y and a first score."""
     feats = list(features)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             bins = np.stack([np.searchsorted(e, pdf[f].to_numpy(float), side="right") for e, f in zip(edges, feats)], axis=1)
-            yield pd.DataFrame({"bins": list(bins.astype(np.int32)), "y": pdf["_label"].to_numpy(float)})
+            yield pd.DataFrame({"bins": [row.tobytes() for row in bins.astype(np.uint16)], "y": pdf["_label"].to_numpy(float), "score": score})
 
     values = rows.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("_label"))
-    return values.mapInPandas(run, "bins array<int>, y double")
+    return values.mapInPandas(run, "bins binary, y double, score double")
+
+
+def histograms(state: DataFrame, recent: Sequence[BinTree], growing: BinTree, wanted: Sequence[int], shape: tuple[int, int], p: BoostParams) -> np.ndarray:
+    """Sums of gradients and hessians, (2, wanted node, feature, bin): one array a task, added up in Spark."""
+    slots = np.full(len(growing.feature), -1)
+    slots[list(wanted)] = np.arange(len(wanted))
+    features, bins_each = shape
+    cells = len(wanted) * features * bins_each
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, cells))
+        for pdf in batches:
+            bins, score = unpacked(pdf, recent)
+            slot = slots[growing.nodes(bins)]
+            asked = slot >= 0
+            at = ((slot[asked, None] * features + np.arange(features)) * bins_each + bins[asked]).ravel()
+            for sums, each in zip(total, (np.exp(score) - pdf["y"].to_numpy(float), np.exp(score + p.max_delta))):
+                sums += np.bincount(at, weights=np.repeat(each[asked], features), minlength=cells)
+        yield pd.DataFrame({"k": [0, 1], "v": list(total)})
+
+    return summed(state.mapInPandas(run, "k int, v array<double>"), 2, cells).reshape(2, len(wanted), features, bins_each)
 
 
 def fit_pooled(rows: DataFrame, features: Sequence[str], label: str, p: BoostParams) -> TreeEnsemble:
-    """Fit one ensemble over a table of any size with Spark aggregations.
+    """Fit one ensemble over a table of any size, with one Spark job for each level of a tree.
 
-    Bin edges come from approximate quantiles; each tree level aggregates
-    (node, feature, bin) gradient and hessian sums with a map-side partial
-    aggregation. The rows' scores are checkpointed to the shared folder after
-    every tree, so neither a level nor a lost executor replays earlier trees.
+    Bin edges come from approximate quantiles. Below the root only the sums of
+    left children are counted; those of right ones are what is left of their
+    parent's. The rows' scores are stored in the shared folder after every few
+    trees, so a lost executor never replays more than these.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     feats = list(features)
@@ -211,51 +269,48 @@ def fit_pooled(rows: DataFrame, features: Sequence[str], label: str, p: BoostPar
         *[F.percentile_approx(F.col(f).cast("double"), qs, 10000).alias(f"e{j}") for j, f in enumerate(feats)],
     ).first()
     edges = [np.unique(np.array(first[f"e{j}"] or [], dtype=float)) for j in range(len(feats))]
+    shape = len(feats), max((len(e) + 1 for e in edges), default=1)
     base = math.log(max(float(first["mean"] or 0), 1e-9))
-    state = binned(rows, feats, label, edges).withColumn("F", F.lit(base)).checkpoint()
-    trees = []
-    nb = max((len(e) + 1 for e in edges), default=1)
-    for _ in range(p.n_trees):
-        data = state.withColumn("g", F.exp("F") - F.col("y")).withColumn("h", F.exp(F.col("F") + p.max_delta)).withColumn("node", F.lit(0))
-        tb = _TreeBuilder()
-        frontier = [tb.add(0.0)]
+    state = binned(rows, feats, label, edges, base).checkpoint()
+    trees, recent = [], []
+    for number in range(p.n_trees):
+        tb, cuts = _TreeBuilder(), {}
+        sums = {tb.add(0.0): histograms(state, recent, BinTree(*(np.zeros(1, int) for _ in range(5))), [0], shape, p)[:, 0]}
+        tb.cover[0] = float(sums[0][1, 0].sum())
+        tb.value[0] = leaf_value(float(sums[0][0, 0].sum()), tb.cover[0], p)
         for depth in range(p.max_depth):
-            hist = (
-                data.where(F.col("node").isin(frontier))
-                .select("node", F.posexplode("bins").alias("f", "b"), "g", "h")
-                .groupBy("node", "f", "b").agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
-                .toPandas()
-            )
-            place = np.searchsorted(frontier, hist["node"]), hist["f"], hist["b"]
-            G, H = np.zeros((2, len(frontier), len(feats), nb))
-            G[place], H[place] = hist["G"], hist["H"]
-            if depth == 0:
-                tb.cover[0] = float(H[0, 0].sum())
-                tb.value[0] = leaf_value(float(G[0, 0].sum()), tb.cover[0], p)
-            route, children = F.col("node"), []
-            for node, g, h in zip(frontier, G, H):
-                s = best_split(g, h, p)
+            pairs = []
+            for node, (G, H) in sums.items():
+                s = best_split(G, H, p)
                 if s is None or s[2] >= len(edges[s[1]]):
                     continue
                 _, f, b = s
                 sides = []
                 for part in (slice(None, b + 1), slice(b + 1, None)):
-                    sides.append(tb.add(float(h[f, part].sum())))
-                    tb.value[sides[-1]] = leaf_value(float(g[f, part].sum()), tb.cover[sides[-1]], p)
-                tb.feature[node], tb.threshold[node], tb.value[node] = f, float(edges[f][b]), 0.0
+                    sides.append(tb.add(float(H[f, part].sum())))
+                    tb.value[sides[-1]] = leaf_value(float(G[f, part].sum()), tb.cover[sides[-1]], p)
+                tb.feature[node], tb.threshold[node], tb.value[node], cuts[node] = f, float(edges[f][b]), 0.0, b
                 tb.left[node], tb.right[node] = sides
-                route = F.when(F.col("node") == node, F.when(F.col("bins")[f] <= b, sides[0]).otherwise(sides[1])).otherwise(route)
-                children += sides
-            if not children:
+                pairs.append((node, *sides))
+            if not pairs or depth == p.max_depth - 1:
                 break
-            data, frontier = data.withColumn("node", route), children
-        tree = tb.tree()
-        trees.append(tree)
-        values = F.array(*[F.lit(v) for v in tree.value])
-        state = data.select("bins", "y", (F.col("F") + values[F.col("node")]).alias("F")).checkpoint()
+            counted = histograms(state, recent, bin_tree(tb, cuts), [left for _, left, _ in pairs], shape, p)
+            sums = {side: x for i, (node, left, right) in enumerate(pairs) for side, x in ((left, counted[:, i]), (right, sums[node] - counted[:, i]))}
+        trees.append(tb.tree())
+        recent.append(bin_tree(tb, cuts))
+        if len(recent) == TREES_PER_CHECKPOINT and number < p.n_trees - 1:
+            state, recent = rescored(state, recent).checkpoint(), []
     return TreeEnsemble(tuple(feats), tuple(trees), base)
 
 
+def rescored(state: DataFrame, trees: Sequence[BinTree]) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(score=unpacked(pdf, trees)[1])
+
+    return state.mapInPandas(run, state.schema)
+
+
 def fit_in_task(rows: DataFrame, features: Sequence[str], label: str, p: BoostParams) -> TreeEnsemble:
     """Fit one ensemble in a single task, for tables as small as a mart of vehicle types; ``fit_pooled`` takes larger ones."""
     feats = list(features)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import calendar as cal
+from pedalcast.functions.numeric import is_finite
 from pedalcast.models import sarima
 from pedalcast.operators.staging import modelled_types, type_code
+from pedalcast.session import ship_code_by_value
 
 SERIES = ("start_station_id", "rideable_type")
 SEASON = 12
@@ -98,3 +102,62 @@ def demand_forecast(demand: DataFrame, steps: int = 12) -> DataFrame:
         F.when(usable, F.col("rides_hat")).otherwise(F.col("usual")).alias("rides_hat"),
         F.when(usable, "sarima").otherwise("last_year").alias("model"),
     )
+
+
+# ------------------------------------------- rides recorded without a station ---
+
+EARTH_RADIUS_KM = 6371.0
+#: Stations this much farther than the nearest count as equally near.
+EQUALLY_NEAR_KM = 0.001
+#: Stations and positions that one task compares, and positions at a time.
+STATIONS_PER_BLOCK, POSITIONS_PER_BLOCK, POSITIONS_AT_ONCE = 20_000, 50_000, 200
+
+
+def ride_sides(rides: DataFrame, *keep: str) -> DataFrame:
+    """Two rows for each ride, its start and its end: the kept columns, side, station_id, lat and lon; an impossible position is null."""
+    one = lambda side: F.struct(F.lit(side).alias("side"), F.col(f"{side}_station_id").alias("station_id"), F.col(f"{side}_lat").alias("lat"), F.col(f"{side}_lng").alias("lon"))
+    sides = rides.select(*keep, F.explode(F.array(one("start"), one("end"))).alias("_s")).select(*keep, "_s.*")
+    valid = is_finite("lat") & is_finite("lon") & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    return sides.withColumns({c: F.when(valid, F.col(c).cast("double")) for c in ("lat", "lon")})
+
+
+def station_positions(sides: DataFrame) -> DataFrame:
+    """Each station's median latitude and longitude. Equal values are counted first, so a busy station costs no more than its distinct ones."""
+    known = sides.where(F.col("station_id").isNotNull() & F.col("lat").isNotNull())
+    middle = lambda c: known.groupBy("station_id", c).agg(F.count(F.lit(1)).alias("n")).groupBy("station_id").agg(F.percentile(c, F.lit(0.5), F.col("n")).alias(c))
+    return middle("lat").join(middle("lon"), "station_id")
+
+
+def distances_km(lat: np.ndarray, lon: np.ndarray, to_lat: np.ndarray, to_lon: np.ndarray) -> np.ndarray:
+    """Great-circle distances, (position, station), of coordinates in degrees."""
+    a, b = np.radians(lat)[:, None], np.radians(to_lat)
+    half = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin(np.radians(to_lon - lon[:, None]) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1)))
+
+
+def nearest_stations(positions: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each distinct position (lat, lon) the nearest station and its distance; of equally near ones the smallest id.
+
+    Blocks of positions meet blocks of stations, so neither side has to fit in
+    a task. A block's candidates include every station that can still win.
+    """
+    ship_code_by_value()
+    blocks = [-(-df.count() // size) or 1 for df, size in ((positions, POSITIONS_PER_BLOCK), (stations, STATIONS_PER_BLOCK))]
+    dealt = lambda n, *by: F.pmod(F.xxhash64(*by), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = positions.select("lat", "lon", dealt(blocks[0], "lat", "lon").alias("p"), every(blocks[1]).alias("s"))
+    right = stations.select("station_id", "lat", "lon", dealt(blocks[1], "station_id").alias("s"), every(blocks[0]).alias("p"))
+
+    def compare(places: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        found = [places.iloc[:0][["lat", "lon"]].assign(station_id="", distance_km=0.0)]
+        for start in range(0, len(places) if len(known) else 0, POSITIONS_AT_ONCE):
+            some = places.iloc[start : start + POSITIONS_AT_ONCE]
+            km = distances_km(some["lat"].to_numpy(), some["lon"].to_numpy(), known["lat"].to_numpy(), known["lon"].to_numpy())
+            place, station = np.nonzero(km <= km.min(axis=1, keepdims=True) + EQUALLY_NEAR_KM)
+            found.append(some[["lat", "lon"]].iloc[place].assign(station_id=known["station_id"].to_numpy()[station], distance_km=km[place, station]))
+        return pd.concat(found)
+
+    near = left.groupBy("p", "s").cogroup(right.groupBy("p", "s")).applyInPandas(compare, "lat double, lon double, station_id string, distance_km double")
+    least = F.min("distance_km").over(Window.partitionBy("lat", "lon"))
+    equal = near.withColumn("_least", least).where(F.col("distance_km") <= F.col("_least") + EQUALLY_NEAR_KM)
+    return equal.groupBy("lat", "lon").agg(F.min(F.struct("station_id", "distance_km")).alias("_n")).select("lat", "lon", "_n.*")

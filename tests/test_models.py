@@ -119,7 +119,8 @@ def test_additive_model_recovers_seeded_rides(spark):
     assert abs(at_medians[1] / at_medians[0] - math.exp(levels[1] - levels[0])) < 1e-9
 
 
-def test_pooled_and_single_task_boosting_agree(spark):
+def test_pooled_and_single_task_boosting_agree(spark, monkeypatch):
+    monkeypatch.setattr(BO, "TREES_PER_CHECKPOINT", 3)
     rng = np.random.default_rng(2)
     X = rng.integers(0, 6, size=(300, 2))
     y = rng.poisson(4 + 5 * X[:, 0] + 3 * (X[:, 1] > 2))
