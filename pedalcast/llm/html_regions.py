@@ -2,7 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score above zero, tags
 at or below it, and one linear scan finds the stretch with the highest sum:
-the article, from its first to its last block. The scores come from labelled
+the article, from its first to its last block. A region within an article
+element grows to all of it, so that a closing list of links stays. The scores come from labelled
 pages, those that mark their article with an element of its own: a tag costs
 more the more often it stands outside the article. Elements that are never
 part of an article (menus, adverts, forms, reader comments and the like) are
@@ -29,7 +30,7 @@ from pedalcast.session import ship_code_by_value
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -42,6 +43,8 @@ ASIDE = frozenset("nav aside footer form button dialog menu head".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements whose id inside an article is a target of links and says nothing of their role.
+PARTS = frozenset("section h1 h2 h3 h4 h5 h6 p li dt dd figure table".split())
 HEADER_WORDS = frozenset("header masthead".split())
 TAGS = INLINE | VOID | ARTICLE | ASIDE | frozenset("address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header html legend li ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 
@@ -56,7 +59,7 @@ def left_out(name: str, marks: str, inside: bool) -> bool:
         attribute = found[1].lower()
         if attribute == "hidden":
             return True
-        if attribute in ("class", "id", "role"):
+        if attribute in ("class", "id", "role") and not (inside and attribute == "id" and name in PARTS):
             names = set((found[2] or found[3] or found[4] or "").lower().split())
             if names & ASIDE_WORDS or not inside and names & HEADER_WORDS:
                 return True
@@ -169,8 +172,13 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     blocks: list[list[str]] = [[]]
     best, best_from, best_to = 0.0, 0, 0
     total, start = 0.0, 0
-    for name, text, _ in tokens(html or ""):
+    article, articles = 0, [0]  # the stretch between two article tags that each block lies in; 0 outside
+    for name, text, inside in tokens(html or ""):
+        articles += [0] * (len(blocks) - len(articles))
+        if name in ARTICLE:
+            article += 1
         if text:
+            articles[-1] = article if inside else 0
             if total <= 0 and text.strip():
                 total, start = 0.0, len(blocks) - 1
             blocks[-1].append(text)
@@ -183,6 +191,10 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
                 blocks[-1].append(" ")
             elif name not in INLINE and blocks[-1]:
                 blocks.append([])
+    while best_to > best_from > 0 and articles[best_from] and articles[best_from - 1] == articles[best_from]:
+        best_from -= 1
+    while best_from < best_to < len(articles) and articles[best_to - 1] and articles[best_to] == articles[best_to - 1]:
+        best_to += 1
     lines = (" ".join("".join(parts).split()) for parts in blocks[best_from:best_to])
     return "\n".join(x for x in lines if x)
 

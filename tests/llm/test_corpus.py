@@ -175,6 +175,19 @@ def test_main_text(spark):
     assert [html_regions.main_text(shell % (article + w % "<article>Read this</article>"), costs) for w in asides] == [text] * 2
 
 
+def test_articles_stay_whole():
+    costs = {"": 1.0, "a": -4.0, "li": -4.0, "div": -1.0}
+    menu = "<nav><a href=/x>Menu</a></nav><div><ul><li><a>Go</a></li></ul></div>"
+    cases = {
+        "<h1>Title here</h1><p>Some text of it.</p><ul><li><a>One</a></li><li><a>Two</a></li></ul>": "Title here\nSome text of it.\nOne\nTwo",
+        "<p title=Don't>It is here.</p><p>It isn't there.</p>": "It is here.\nIt isn't there.",
+        "<p title='a > b' id=\"x>y\">Words</p><section id=search><h2>Search</h2><p>How it works.</p></section>": "Words\nSearch\nHow it works.",
+        "<p>Some more words</p><div id=search><input></div><section class=related><p>More</p></section><p>End</p>": "Some more words\nEnd",
+    }
+    for article, text in cases.items():
+        assert html_regions.main_text(f"<body>{menu}<article>{article}</article>{menu}</body>", costs) == text
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     same = "<p>é</p>" * 200
     pages = [(1, "http://a/ b", same), (2, None, same), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x\r\n\r\nWARC/1.1\r\n" * 100)]
