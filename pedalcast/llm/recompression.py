@@ -23,6 +23,8 @@ travel packed, one row for each pair of buckets.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +40,8 @@ BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ROUNDS, REACH = 2, 12
 #: Bytes hashed at once.
 CHUNK = 4_000_000
+#: Bytes up to which a word gets a polynomial hash; longer ones get a cryptographic one.
+HASHED = 64
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -48,7 +52,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASES[0]) -> np.ndarray:
-    """Polynomial hashes of the stretches from starts to ends."""
+    """Polynomial hashes of the stretches from starts to ends, which should be short: modulo 2**64 some long ones collide for every base."""
     powers = np.full(len(symbols) + 1, base, np.uint64)
     powers[0] = 1
     sums = np.zeros(len(symbols) + 1, np.uint64)
@@ -81,6 +85,8 @@ class Words:
             a, b = self.starts[at], self.ends[to - 1]
             names[at:to] = hashes(letters[self.data[a:b]], self.starts[at:to] - a, self.ends[at:to] - a)
             at = to
+        for i in np.flatnonzero(self.ends - self.starts > HASHED):
+            names[i] = int.from_bytes(blake2b(self.data[self.starts[i] : self.ends[i]], digest_size=8).digest(), "little")
         names[names == BREAK] = 1
         self.places = np.arange(len(names)) + np.repeat(np.arange(1, len(self.counts) + 1), self.counts)
         self.symbols = np.full(len(names) + len(self.counts) + 1, BREAK, np.uint64)
