@@ -50,19 +50,24 @@ def product(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.clip(exact, LOWEST + 1, 2**63 - 1).astype(np.int64)
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shards: int | None = None) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shards: int | None = None, queries_per_group: int = 100_000) -> DataFrame:
     """For each query its k highest-scoring rows but itself: query_id, rank, vec_id, score; ties go to the smaller vec_id.
 
     Both tables have columns id and v (see whole_vectors). Rows of another
-    length than the query are no candidates. Each shard group meets every
-    query block once; ``shards`` (default: one per shuffle partition) should
-    grow with the table so that a group stays in a task's memory.
+    length than the query are no candidates; of repeated rows each takes a
+    place. Queries are dealt into sets of about ``queries_per_group``, and each
+    set meets each shard in a group of its own. ``shards`` (default: one per
+    shuffle partition) should grow with the table, so that a shard stays in a
+    task's memory.
     """
     ship_code_by_value()
     spark = vectors.sparkSession
     groups = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("shard"), "id", "v")
-    rows = vectors.select(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("shard"), "id", "v")
+    sets = 1 + queries.count() // queries_per_group
+    dealt = lambda seed, parts: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    asked = queries.select(dealt(1, sets).alias("set"), every(groups).alias("shard"), "id", "v")
+    rows = vectors.select(every(sets).alias("set"), dealt(2, groups).alias("shard"), "id", "v")
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = [np.empty((0, 3), np.int64)]
@@ -82,6 +87,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shards: int | None
         out = out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return out.groupby("query_id").head(k)
 
-    lists = asked.groupBy("shard").cogroup(rows.groupBy("shard")).applyInPandas(search, "query_id long, vec_id long, score long")
+    lists = asked.groupBy("set", "shard").cogroup(rows.groupBy("set", "shard")).applyInPandas(search, "query_id long, vec_id long, score long")
     ranked = lists.withColumn("rank", F.row_number().over(W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
