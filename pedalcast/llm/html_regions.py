@@ -2,23 +2,26 @@
 
 A page is read as a sequence of words and tags. Words score above zero, tags
 at or below it, and one linear scan finds the stretch with the highest sum:
-the article, from its first to its last block. A region within an article
-element grows to all of it, so that a closing list of links stays. The scores come from labelled
-pages, those that mark their article with an element of its own: a tag costs
-more the more often it stands outside the article. Elements that are never
-part of an article (menus, adverts, forms, reader comments and the like) are
-left out wherever they stand, unless they hold the page's article element.
+the article, from its first to its last word. The scores come from labelled
+pages, those that mark their article with an element of its own: an element
+costs more the more of its words stand outside articles, and words within a
+costly element lower the sum too. So the scan leaves out menus, adverts and
+footers before and behind the article, also on pages that mark none.
+
+What stands amid an article but is no part of it (adverts, forms, reader
+comments and the like) is left out by the names of its elements, unless these
+hold the page's article element.
 
 Defined results: null or empty pages, and pages without words, have an empty
 text; pages cut off in mid-tag lose that tag only; of equal regions the first
-and longest wins.
+wins.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from math import log
 
@@ -46,7 +49,6 @@ ASIDE_WORDS = frozenset(
 #: Elements whose id inside an article is a target of links and says nothing of their role.
 PARTS = frozenset("section h1 h2 h3 h4 h5 h6 p li dt dd figure table".split())
 HEADER_WORDS = frozenset("header masthead".split())
-TAGS = INLINE | VOID | ARTICLE | ASIDE | frozenset("address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header html legend li ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 
 
 def left_out(name: str, marks: str, inside: bool) -> bool:
@@ -75,9 +77,11 @@ def article_holders(parsed: list[re.Match]) -> set[int]:
     open_tags: list[tuple[str, int, int | None]] = []
     articles: list[list] = []  # start, the elements around it, length of its text
     length = 0
+    closing: Counter[str] = Counter()  # open elements by name
 
     def close() -> str:
         name, _, article = open_tags.pop()
+        closing[name] -= 1
         if article is not None:
             articles[article][2] += length
         return name
@@ -88,7 +92,7 @@ def article_holders(parsed: list[re.Match]) -> set[int]:
         elif found[3] is not None:
             name = found[3].lower()
             if found[2]:
-                if any(x[0] == name for x in open_tags):
+                if closing[name]:
                     while close() != name:
                         pass
             elif name not in VOID:
@@ -97,6 +101,7 @@ def article_holders(parsed: list[re.Match]) -> set[int]:
                 if name in ARTICLE:
                     articles.append([found.start(), {x[1] for x in open_tags}, -length])
                 open_tags.append((name, found.start(), len(articles) - 1 if name in ARTICLE else None))
+                closing[name] += 1
     while open_tags:
         close()
     best, within = None, articles
@@ -108,94 +113,138 @@ def article_holders(parsed: list[re.Match]) -> set[int]:
     return best[1] if best else set()
 
 
-def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Tags (name, "", inside an article) and text runs ("", text, inside), without elements that are left out."""
+def label(name: str, marks: str) -> str:
+    """What an element is known by: its name, and the first word of its class, role or id."""
+    named = {found[1].lower(): found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(marks)} if marks else {}
+    words = next((named[a].lower().split() for a in ("class", "role", "id") if named.get(a, "").strip()), [])
+    return f"{name}.{words[0]}" if words else name
+
+
+def tokens(html: str) -> Iterator[tuple[str, str, tuple[str, ...], bool, bool]]:
+    """All tags and text runs of a page: the tag's name, the text, the labels around it, whether it is in an article, and whether it is left out."""
     open_tags: list[tuple[str, bool]] = []
+    around: tuple[str, ...] = ()
+    outer: list[tuple[str, ...]] = []
+    closing: Counter[str] = Counter()  # open elements by name
     hidden = articles = 0
     parsed = list(TOKEN.finditer(html))
     holders = article_holders(parsed) if MARKED.search(html) else set()
+
+    def close() -> str:
+        nonlocal hidden, articles, around
+        name, out = open_tags.pop()
+        around = outer.pop()
+        closing[name] -= 1
+        hidden -= out
+        articles -= name in ARTICLE
+        return name
+
     for found in parsed:
         text, name = found[5], found[3]
         if text is not None:
-            if not hidden:
-                yield "", unescape(text), articles > 0
+            yield "", unescape(text), around, articles > 0, hidden > 0
         elif name is not None:
             name = name.lower()
+            before = around, articles > 0 and name not in ARTICLE, hidden > 0
             if found[2]:
-                if any(x == name for x, _ in open_tags):
-                    while open_tags:
-                        was, out = open_tags.pop()
-                        hidden -= out
-                        articles -= was in ARTICLE
-                        if was == name:
-                            break
-            elif name not in VOID:
+                if closing[name]:
+                    while close() != name:
+                        pass
+                yield name, "", *before
+                continue
+            if name not in VOID:
                 out = found.start() not in holders and left_out(name, found[4], articles > 0)
                 if name in ("p", "li") and open_tags and open_tags[-1][0] == name:  # these end where the next begins
-                    hidden -= open_tags.pop()[1]
+                    close()
                 open_tags.append((name, out))
+                outer.append(around)
+                closing[name] += 1
+                known = label(name, found[4])
+                if known not in around:
+                    around = *around, known
                 hidden += out
                 articles += name in ARTICLE
-            if not hidden:
-                yield name, "", articles > 0 and name not in ARTICLE
+            yield name, "", around, articles > 0 and name not in ARTICLE, hidden > 0
 
 
-def tag_costs(pages: DataFrame, html: str = "html") -> dict[str, float]:
-    """Score of each tag, at most 0, and of a word ("", above 0), from all pages that mark their article.
+def tag_costs(pages: DataFrame, html: str = "html", labels: int = 5000) -> dict[str, float]:
+    """Score of a word ("", above 0) and of each label of elements (at most 0), from all pages that mark their article.
 
-    The score is the log of how often it stands inside articles against
-    outside. Only counts per known tag reach the driver. Without any labelled
+    The score is the log of how many words such elements hold inside articles
+    against outside, and reaches from twice a word's score below zero to zero.
+    Counts of the ``labels`` labels found on most pages reach the driver;
+    rarer ones, often made for a single page, score 0. Without any labelled
     page words score 1 and tags 0.
     """
     ship_code_by_value()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[str, bool]] = Counter()
         for batch in batches:
+            counts: dict[str, list[int]] = {}
             for page in batch.column(0).to_pylist():
                 if page and MARKED.search(page):
-                    for name, text, inside in tokens(page):
-                        counts[name if name in TAGS else "" if text else "other", inside] += len(text.split()) if text else 1
-        names = [*counts]
-        yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in names], pa.string()), pa.array([i for _, i in names], pa.bool_()), pa.array([counts[n] for n in names], pa.int64())], ["name", "inside", "n"])
+                    seen = set()
+                    for _, text, around, inside, out in tokens(page):
+                        if n := len(text.split()):
+                            for name in ("", *around):
+                                found = counts.setdefault(name, [0, 0, 0])
+                                found[out or not inside] += n
+                                found[2] += name not in seen
+                                seen.add(name)
+            columns = [pa.array([n[i] for n in counts.values()], pa.int64()) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), *columns], ["label", "inside", "outside", "pages"])
+
+    sums = (F.sum(c).alias(c) for c in ("inside", "outside", "pages"))
+    counts = pages.select(html).mapInArrow(counted, "label string, inside long, outside long, pages long").groupBy("label").agg(*sums)
+    odds = {r.label: log((r.inside + 1) / (r.outside + 1)) for r in counts.orderBy(F.desc("pages"), "label").limit(labels + 1).collect()}
+    word = max(0.5, odds.pop("", 1.0))
+    return {"": word if odds else 1.0} | {name: max(-2 * word, min(0.0, x - word)) for name, x in odds.items()}
+
 
-    found = pages.select(html).mapInArrow(counted, "name string, inside boolean, n long").groupBy("name", "inside").agg(F.sum("n").alias("n")).collect()
-    counts = {(r.name, r.inside): r.n for r in found}
-    if not found:
-        return {"": 1.0}
-    odds = {name: log((counts.get((name, True), 0) + 1) / (counts.get((name, False), 0) + 1)) for name, _ in counts}
-    return {name: min(0.0, x) for name, x in odds.items()} | {"": max(0.5, odds.get("", 1.0))}
+def scores(page: list[tuple[str, str, tuple[str, ...], bool, bool]], costs: dict[str, float]) -> Iterator[float]:
+    """Score of each token: above 0 for words, unless an element around them mostly stands outside articles; at most 0 for tags.
+
+    Within an article element tags cost nothing, so no part of it is cut off.
+    What is left out wherever it stands scores 0: an advert does not part an article.
+    """
+    word = costs[""]
+    for _, text, around, inside, out in page:
+        if out:
+            yield 0.0
+        elif text:
+            worst = 0.0 if inside else min((costs.get(x, 0.0) for x in around), default=0.0)
+            yield (word + worst) * len(text.split())
+        else:
+            yield 0.0 if inside or not around else costs.get(around[-1], 0.0)
+
+
+def best_stretch(values: Iterable[float]) -> tuple[int, int]:
+    """From where to where the values lie whose sum is highest; the first of equal ones, none if no sum is above 0."""
+    total = best = 0.0
+    start, found = 0, (0, 0)
+    for i, value in enumerate(values):
+        if total <= 0 < value:
+            total, start = 0.0, i
+        total += value
+        if total > best or total == best and start == found[0] and best:
+            best, found = total, (start, i + 1)
+    return found
 
 
 def main_text(html: str | None, costs: dict[str, float]) -> str:
     """The blocks of the best region, white space within a block made one space, joined by line ends."""
+    page = list(tokens(html or ""))
+    start, end = best_stretch(scores(page, costs))
     blocks: list[list[str]] = [[]]
-    best, best_from, best_to = 0.0, 0, 0
-    total, start = 0.0, 0
-    article, articles = 0, [0]  # the stretch between two article tags that each block lies in; 0 outside
-    for name, text, inside in tokens(html or ""):
-        articles += [0] * (len(blocks) - len(articles))
-        if name in ARTICLE:
-            article += 1
+    for name, text, _, _, out in page[start:end]:
         if text:
-            articles[-1] = article if inside else 0
-            if total <= 0 and text.strip():
-                total, start = 0.0, len(blocks) - 1
-            blocks[-1].append(text)
-            total += costs[""] * len(text.split())
-            if total > best or total == best and start == best_from:
-                best, best_from, best_to = total, start, len(blocks)
-        else:
-            total += costs.get(name if name in TAGS else "other", 0.0)
-            if name == "br":
-                blocks[-1].append(" ")
-            elif name not in INLINE and blocks[-1]:
-                blocks.append([])
-    while best_to > best_from > 0 and articles[best_from] and articles[best_from - 1] == articles[best_from]:
-        best_from -= 1
-    while best_from < best_to < len(articles) and articles[best_to - 1] and articles[best_to] == articles[best_to - 1]:
-        best_to += 1
-    lines = (" ".join("".join(parts).split()) for parts in blocks[best_from:best_to])
+            if not out:
+                blocks[-1].append(text)
+        elif name == "br":
+            blocks[-1].append(" ")
+        elif name not in INLINE and blocks[-1]:
+            blocks.append([])
+    lines = (" ".join("".join(parts).split()) for parts in blocks)
     return "\n".join(x for x in lines if x)
 
 

@@ -65,6 +65,16 @@ def test_repeats_equal_brute_force(spark):
     assert recompression.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_long_words_keep_different_names():
+    import pyarrow as pa
+
+    # made up: words of this form have equal polynomial hashes modulo 2**64, whatever the base
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    names = recompression.Words(pa.array([f"{one} x {other}", one])).symbols
+    assert names[1] != names[3] and names[1] == names[5]
+
+
 def versions_of_one_text(count, seed=3):
     """Texts that differ from each other by about as much as near-duplicates may."""
     r = random.Random(seed)
@@ -157,8 +167,10 @@ def test_top_k_equals_brute_force(spark):
         order = sorted((-int(whole[q] @ whole[i]), i) for i in range(len(vectors)) if i != q)[:5]
         assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in order]
     assert len(found) == 15
-    alone = topk.top_k(table, table.where("id % 50 = 0"), 5, shards=1).collect()
-    assert {(x.query_id, x.rank): (x.vec_id, x.score) for x in alone} == found
+    for sizes in ({"shards": 1}, {"shards": 3, "queries_per_group": 1}):
+        again = topk.top_k(table, table.where("id % 50 = 0"), 5, **sizes).collect()
+        assert {(x.query_id, x.rank): (x.vec_id, x.score) for x in again} == found
+    assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
 def test_main_text(spark):
@@ -188,6 +200,28 @@ def test_articles_stay_whole():
         assert html_regions.main_text(f"<body>{menu}<article>{article}</article>{menu}</body>", costs) == text
 
 
+def test_best_stretch_equals_brute_force():
+    r = random.Random(9)
+    for _ in range(300):
+        values = [r.randint(-4, 4) for _ in range(r.randint(0, 12))]
+        start, end = html_regions.best_stretch(values)
+        assert sum(values[start:end]) == max([0, *(sum(values[a:b]) for a in range(len(values)) for b in range(a, len(values) + 1))])
+
+
+def test_learned_costs_find_unmarked_articles(spark):
+    """Menus and boxes whose names say nothing are told from the article by what marked pages teach."""
+    r = random.Random(10)
+    some = lambda n: " ".join(r.choice(["bo", "ka", "li", "mu"]) for _ in range(n))
+    bodies = [[some(r.randint(5, 60)) for _ in range(r.randint(1, 6))] for _ in range(40)]
+    page = "<body><div class=zq><ul><li><a href=/>%s</a></li></ul></div><div class=top>%s</div><{0}>%s</{0}><div class=low>%s</div></body>"
+    built = [page % (some(2), some(12), "".join(f"<p>{x}</p>" for x in body), some(9)) for body in bodies]
+    costs = html_regions.tag_costs(spark.createDataFrame([(x.format("article"),) for x in built[:20]], "html string"))
+    for html, body in zip(built[20:], bodies[20:], strict=True):
+        assert html_regions.main_text(html.format("div"), costs) == html_regions.main_text(html.format("article"), costs) == "\n".join(body)
+        assert html_regions.main_text(html.format("div"), {"": 1.0}) != "\n".join(body)
+    assert html_regions.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     same = "<p>é</p>" * 200
     pages = [(1, "http://a/ b", same), (2, None, same), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x\r\n\r\nWARC/1.1\r\n" * 100)]
