@@ -1,9 +1,10 @@
 """Trip archive store: listing pages, the archive manifest and member choice.
 
 Archive names are found in raw listing pages with a regular expression
-evaluated by Spark; archive members are read from landed ZIP files with the
-``binaryFile`` source, one archive per row, so listing many archives runs in
-parallel across tasks.
+evaluated by Spark; archive members are read from landed ZIP files, one
+archive per row, so many archives are read in parallel. Spark reads the usual
+small ones; tasks open large ones in place and stream their members, so no
+archive has to fit in memory.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ import io
 import itertools
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,13 +78,34 @@ def choose_members(entries: DataFrame) -> DataFrame:
     )
 
 
+#: Bytes above which an archive is opened in place instead of being read whole.
+STREAMED_FROM = 128 * 2**20
+
+
+def landed_archives(spark: SparkSession, folder: str, streamed_from: int = STREAMED_FROM) -> DataFrame:
+    """Path of each ZIP archive in the folder, and its content unless it is larger than ``streamed_from`` bytes. Spark skips files without any bytes."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    small, large = files.where(F.col("length") <= streamed_from), files.where(F.col("length") > streamed_from)
+    return small.select("path", "content").union(large.select("path", F.lit(None).cast("binary")))
+
+
+def open_archive(path: str, content: bytes | None) -> BinaryIO:
+    """An archive as a file: its content, or the file at its path, on a shared mount or in any store that Arrow knows (HDFS, S3, GCS)."""
+    if content is not None:
+        return io.BytesIO(content)
+    if path.startswith("file:"):
+        return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+    store, place = pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    return store.open_input_file(place)
+
+
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             name = path.rsplit("/", 1)[-1]
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with open_archive(path, content) as file, zipfile.ZipFile(file) as zf:
                     for i, info in enumerate(zf.infolist()):
                         out.append((name, i, info.filename, int(info.file_size), True))
             except zipfile.BadZipFile:
@@ -88,14 +113,9 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["archive_name", "entry_index", "entry_name", "entry_bytes", "archive_readable"])
 
 
-def read_archive_entries(spark: SparkSession, zip_glob: str) -> DataFrame:
-    """Manifest of landed ZIP archives, in the shape of the archive_entries table.
-
-    Each archive is one ``binaryFile`` row, so one archive must fit in a
-    task's memory; archives are spread over tasks.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(zip_glob)
-    return files.select("path", "content").mapInPandas(_list_members, ENTRY_SCHEMA)
+def read_archive_entries(spark: SparkSession, folder: str, streamed_from: int = STREAMED_FROM) -> DataFrame:
+    """Manifest of landed ZIP archives, in the shape of the archive_entries table; a damaged archive is one unreadable entry."""
+    return landed_archives(spark, folder, streamed_from).mapInPandas(_list_members, ENTRY_SCHEMA)
 
 
 RIDE_FIELDS = ("ride_id", "rideable_type", "started_at")
@@ -107,7 +127,7 @@ def _extract_rides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            with open_archive(path, content) as file, zipfile.ZipFile(file) as archive:
                 member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
                 if member is None:
                     continue
@@ -120,12 +140,11 @@ def _extract_rides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield rides.assign(source_file=path.rsplit("/", 1)[-1].removesuffix(".zip") + ".csv")
 
 
-def read_archived_rides(spark: SparkSession, folder: str) -> DataFrame:
+def read_archived_rides(spark: SparkSession, folder: str, streamed_from: int = STREAMED_FROM) -> DataFrame:
     """Rides as text from the first CSV member of each ZIP archive in the folder, with the archive's name as ``source_file``.
 
-    Columns are found by the CSV's header, and empty text is NULL. Archives
-    are spread over tasks; one must fit in a task's memory while packed. A
-    damaged archive fails the job.
+    Columns are found by the CSV's header, and empty text is NULL. A damaged
+    archive fails the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    return files.select("path", "content").mapInPandas(_extract_rides, "ride_id string, rideable_type string, started_at string, source_file string")
+    archives = landed_archives(spark, folder, streamed_from)
+    return archives.mapInPandas(_extract_rides, "ride_id string, rideable_type string, started_at string, source_file string")

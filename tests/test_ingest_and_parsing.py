@@ -97,3 +97,22 @@ def test_zip_archives_load_once_and_damaged_ones_change_nothing(spark, tmp_path)
     with pytest.raises(PySparkException):
         load_archives(spark, str(landing), fact)
     assert spark.read.parquet(fact).count() == 2
+
+
+def test_archives_opened_in_place_give_the_same_rows(spark, tmp_path):
+    """Made-up archives, one damaged, in a folder whose name has a blank and a percent sign."""
+    import zipfile
+
+    from pedalcast.sources import archives
+
+    folder = tmp_path / "100% new"
+    folder.mkdir()
+    for month in range(1, 5):
+        with zipfile.ZipFile(folder / f"20240{month}-tripdata.zip", "w") as archive:
+            archive.writestr("rides.csv", "ride_id,rideable_type,started_at\n" + "".join(f"{month}-{i},classic_bike,2024-0{month}-01 08:00:00\n" for i in range(month * 10)))
+    whole, in_place = ([sorted(map(tuple, archives.read_archived_rides(spark, str(folder), size).collect())) for size in (archives.STREAMED_FROM, 0)])
+    assert len(whole) == 100 and whole == in_place
+    (folder / "202405-tripdata.zip").write_bytes(b"damaged")
+    (folder / "202406-tripdata.zip").write_bytes(b"")
+    whole, in_place = ([sorted(map(str, archives.read_archive_entries(spark, str(folder), size).collect())) for size in (archives.STREAMED_FROM, 0)])
+    assert len(whole) == 5 and whole == in_place and sum("archive_readable=False" in x for x in whole) == 1  # the file without bytes is skipped
