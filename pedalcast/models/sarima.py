@@ -3,8 +3,8 @@
 Each series is sequential, so scale comes from many series (and many
 candidate orders) fitted in parallel: series are packed into one row each
 (their length is bounded by the calendar span), candidate orders are
-exploded beside them, and every (series, order) fit runs in a task with
-NumPy. No covariates, no trend, no constant.
+exploded beside them, and each task fits its series of one order side by side
+with NumPy. No covariates, no trend, no constant.
 
 The model is put in state-space form: the AR polynomial
 phi(B) Phi(B^s) (1-B)^d (1-B^s)^D and the MA polynomial theta(B) Theta(B^s)
@@ -67,43 +67,49 @@ def search_grid(s: int) -> list[Order]:
     return out
 
 
+def _product(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Product of polynomials, given by their coefficients from the lowest power up."""
+    out = np.zeros((len(x) + len(y) - 1, *x.shape[1:]))
+    for i in range(len(x)):
+        out[i : i + len(y)] += x[i] * y
+    return out
+
+
 def _polys(order: Order, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """AR and MA polynomials; ``params`` may have a column for each of many series."""
     o = order
-    i = 0
-    phi = params[i : i + o.p]; i += o.p
-    theta = params[i : i + o.q]; i += o.q
-    sphi = params[i : i + o.P]; i += o.P
-    stheta = params[i : i + o.Q]
-    ar = np.array([1.0, *(-phi)])
-    sar = np.zeros(o.s * o.P + 1); sar[0] = 1.0
-    for j, c in enumerate(sphi, 1):
-        sar[j * o.s] = -c
-    ma = np.array([1.0, *theta])
-    sma = np.zeros(o.s * o.Q + 1); sma[0] = 1.0
-    for j, c in enumerate(stheta, 1):
-        sma[j * o.s] = c
-    full_ar = np.polymul(ar[::-1], sar[::-1])[::-1]
-    for _ in range(o.d):
-        full_ar = np.polymul(full_ar[::-1], np.array([1.0, -1.0])[::-1])[::-1]
-    for _ in range(o.D):
-        seas = np.zeros(o.s + 1); seas[0] = 1.0; seas[o.s] = -1.0
-        full_ar = np.polymul(full_ar[::-1], seas[::-1])[::-1]
-    full_ma = np.polymul(ma[::-1], sma[::-1])[::-1]
-    return full_ar, full_ma
+    phi, theta, sphi, stheta = np.split(params, np.cumsum([o.p, o.q, o.P]))
 
+    def poly(coefs: np.ndarray, step: int) -> np.ndarray:
+        out = np.zeros((step * len(coefs) + 1, *params.shape[1:]))
+        out[0], out[step::step] = 1.0, coefs
+        return out
 
-def _state_space(order: Order, params: np.ndarray):
+    full_ar = _product(poly(-phi, 1), poly(-sphi, o.s))
+    minus_one = -np.ones((1, *params.shape[1:]))
+    for step in [1] * o.d + [o.s] * o.D:
+        full_ar = _product(poly(minus_one, step), full_ar)
+    return full_ar, _product(poly(theta, 1), poly(stheta, o.s))
+
+
+def _state_sizes(order: Order, params: np.ndarray) -> np.ndarray:
+    """Elements of the state: as many as the highest lags with a coefficient other than zero need."""
+    highest = [np.max(np.arange(len(c)).reshape(-1, *[1] * (c.ndim - 1)) * (c != 0), axis=0) for c in _polys(order, params)]
+    return np.maximum(np.maximum(highest[0], highest[1] + 1), 1)
+
+
+def _first_columns(order: Order, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First column of the transition matrix, and how a shock enters the state."""
+    k = int(np.max(_state_sizes(order, params)))
     ar, ma = _polys(order, params)
-    a = -ar[1:]
-    b = ma[1:]
-    k = max(len(a), len(b) + 1, 1)
-    T = np.zeros((k, k))
-    T[: len(a), 0] = a
-    if k > 1:
-        T[:-1, 1:] += np.eye(k - 1)
-    R = np.zeros(k)
-    R[0] = 1.0
-    R[1 : 1 + len(b)] = b
+    fill = lambda x: np.concatenate([x[:k], np.zeros((max(k - len(x), 0), *x.shape[1:]))])
+    return fill(-ar[1:]), fill(ma)
+
+
+def _state_space(order: Order, params: np.ndarray):
+    a, R = _first_columns(order, params)
+    T = np.eye(len(a), k=1)
+    T[:, 0] = a
     return T, R
 
 
@@ -135,59 +141,156 @@ def kalman(order: Order, params: np.ndarray, z: np.ndarray):
     return ssq, logdet, n, a, P
 
 
-def neg_loglik(order: Order, params: np.ndarray, z: np.ndarray) -> float:
+#: Bytes that the covariance matrices of a block of series take: few enough for a core's cache.
+BLOCK_BYTES = 2**19
+#: Fewer series than this are filtered one by one, which is faster unless their states are large.
+FEW, LARGE_STATE = 4, 30
+
+
+def kalman_many(order: Order, params: np.ndarray, z: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``kalman`` for many series at once: (sum v^2/F, sum log F, n used) of each; where that would raise, the first is NaN.
+
+    ``params`` has a row per series, ``z`` a column per series, which all end at
+    the last row; ``starts`` is each one's first row. All need states of the same
+    size. The transition matrix only
+    shifts the state and adds its first element at the model's lags, so
+    products with it are done as shifts, with the same roundings.
+    """
+    ar, ma = _first_columns(order, params.T)
+    k, m = ar.shape
+    ar_lags, ma_lags = np.flatnonzero(ar.any(axis=1)), np.flatnonzero(ma.any(axis=1))
+    noise = [(i, ma[i] * ma) for i in ma_lags]
+    a, P, start = np.zeros((k + 1, m)), np.zeros((k, k, m)), np.eye(k)[:, :, None] * DIFFUSE
+    buffers = np.zeros((2, k + 1, k + 1, m))
+    known, begins = ~np.isnan(z), set(starts.tolist())
+    complete, y = known.all(axis=1).tolist(), np.where(known, z, 0.0)
+    v, f = np.zeros(z.shape), np.ones(z.shape)
+    with np.errstate(all="ignore"):
+        for t in range(min(begins), len(z)):
+            if t in begins:
+                a[:, starts == t], P[:, :, starts == t] = 0.0, start
+            f[t] = P[0, 0]
+            v[t] = y[t] - a[0]
+            K = P[:, 0] / f[t]
+            if not complete[t]:
+                K[:, ~known[t]] = 0.0
+            a[:k] += K * v[t]
+            a[:k] = ar * a[0] + a[1:]
+            # One row and column more than the state has: zeros that move in.
+            moved = buffers[t % 2]
+            np.multiply(K[:, None], P[0], out=moved[:k, :k])
+            np.subtract(P, moved[:k, :k], out=moved[:k, :k])
+            moved[k], moved[:, k] = 0.0, 0.0
+            if not complete[t]:  # else the first row is zero
+                for i in ar_lags:
+                    moved[i + 1] += ar[i] * moved[0]
+            P = moved[1:, 1:]
+            for j in ar_lags:
+                P[:, j] += moved[1:, 0] * ar[j]
+            for i, added in noise:
+                P[i] += added
+        used = known & (np.arange(len(z))[:, None] >= starts)
+        bad = (used & ~((f > 0) & np.isfinite(f))).any(axis=0)
+        used &= f < DIFFUSE / 100
+        total = lambda x: np.cumsum(np.vstack([np.zeros(m), np.where(used, x, 0.0)]), axis=0)[-1]
+        return np.where(bad, np.nan, total(v * v / f)), total(np.log(f)), used.sum(axis=0)
+
+
+def sums_of(order: Order, params: np.ndarray, z: np.ndarray) -> tuple[float, float, int]:
+    """What ``kalman_many`` returns, of one series."""
     try:
-        ssq, logdet, n, _, _ = kalman(order, params, z)
-    except (FloatingPointError, np.linalg.LinAlgError):
-        return math.inf
-    if n == 0 or not np.isfinite(ssq) or ssq <= 0:
-        return math.inf
-    sigma2 = ssq / n
-    return 0.5 * (n * math.log(2 * math.pi * sigma2) + logdet + n)
-
-
-def nelder_mead(f, x0: np.ndarray, max_evals: int = MAX_EVALS, tol: float = 1e-8) -> tuple[np.ndarray, float, bool]:
-    """Minimise ``f`` with the Nelder-Mead simplex method: the place, its value, and whether the search settled."""
-    n = len(x0)
+        return kalman(order, params, z)[:3]
+    except FloatingPointError:
+        return math.nan, 0.0, 0
+
+
+def neg_logliks(ssq: np.ndarray, logdet: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Negative log-likelihoods from the filter's sums, infinite where it failed."""
+    with np.errstate(all="ignore"):
+        out = 0.5 * (n * np.log(2 * math.pi * (ssq / n)) + logdet + n)
+        return np.where((n > 0) & np.isfinite(ssq) & (ssq > 0), out, np.inf)
+
+
+def nelder_mead(f, x0: np.ndarray, max_evals: int = MAX_EVALS, tol: float = 1e-8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimise many functions side by side, each with a Nelder-Mead simplex of its own.
+
+    ``x0`` has a row per function; ``f(which, places)`` evaluates the functions
+    numbered ``which``, one place each. Returns their best places, the values
+    there, and whether each search settled within ``max_evals`` evaluations.
+    """
+    m, n = x0.shape
+    everyone = np.arange(m)
     if n == 0:
-        return x0, f(x0), True
-    pts = [x0] + [x0 + np.eye(n)[i] * 0.1 for i in range(n)]
-    vals = [f(p) for p in pts]
-    evals = n + 1
-    settled = False
-    while evals < max_evals:
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) and np.isfinite(vals[0]):
-            settled = True
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1]); fr = f(xr); evals += 1
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - pts[-1]); fe = f(xe); evals += 1
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid); fc = f(xc); evals += 1
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-                evals += n
-    i = int(np.argmin(vals))
-    return pts[i], vals[i], settled
+        return x0, f(everyone, x0), np.ones(m, dtype=bool)
+    pts = np.stack([x0, *(x0 + step for step in np.eye(n) * 0.1)], axis=1)
+    vals = np.stack([f(everyone, pts[:, i]) for i in range(n + 1)], axis=1)
+    evals, settled = np.full(m, n + 1), np.zeros(m, dtype=bool)
+    while len(at := np.flatnonzero(~settled & (evals < max_evals))):
+        order = np.argsort(vals[at], axis=1)
+        p, v = np.take_along_axis(pts[at], order[:, :, None], axis=1), np.take_along_axis(vals[at], order, axis=1)
+        pts[at], vals[at] = p, v
+        with np.errstate(invalid="ignore"):
+            near = (np.abs(v[:, -1] - v[:, 0]) <= tol * (np.abs(v[:, 0]) + tol)) & np.isfinite(v[:, 0])
+        settled[at[near]] = True
+        at, p, v = at[~near], p[~near], v[~near]
+        if not len(at):
+            continue
+        centroid, worst = p[:, :-1].mean(axis=1), p[:, -1]
+        place = centroid + (centroid - worst)
+        value = f(at, place)
+        evals[at] += 1
+        better, poor = value < v[:, 0], ~(value < v[:, -2])
+        again = np.flatnonzero(better | poor)
+        farther = np.where(better[:, None], centroid + 2 * (centroid - worst), centroid + 0.5 * (worst - centroid))[again]
+        found = f(at[again], farther)
+        evals[at[again]] += 1
+        taken = found < np.where(better, value, v[:, -1])[again]
+        place[again[taken]], value[again[taken]] = farther[taken], found[taken]
+        shrunk = again[~taken & ~better[again]]
+        moved = np.setdiff1d(np.arange(len(at)), shrunk)
+        pts[at[moved], -1], vals[at[moved], -1] = place[moved], value[moved]
+        if len(shrunk):
+            who, best = at[shrunk], p[shrunk, :1]
+            pts[who, 1:] = best + 0.5 * (p[shrunk, 1:] - best)
+            for i in range(1, n + 1):
+                vals[who, i] = f(who, pts[who, i])
+            evals[who] += n
+    best = np.argmin(vals, axis=1)
+    return pts[everyone, best], vals[everyone, best], settled
+
+
+def fit_many(order: Order, series: Sequence[np.ndarray], max_evals: int = MAX_EVALS) -> list[dict]:
+    """Maximum-likelihood fits of one order on many log-scale series; status is ok, unconverged or failed."""
+    lengths = np.array([len(one) for one in series])
+    z = np.zeros((lengths.max(), len(series)))
+    for i, one in enumerate(series):
+        z[len(z) - len(one) :, i] = one
+    starts = len(z) - lengths
+
+    def filtered(which: np.ndarray, params: np.ndarray) -> np.ndarray:
+        sums, sizes = np.zeros((3, len(which))), _state_sizes(order, params.T)
+        for k in np.unique(sizes):
+            alike, block = np.flatnonzero(sizes == k), max(1, BLOCK_BYTES // (8 * k * k))
+            for some in np.split(alike, range(block, len(alike), block)):
+                if len(some) < FEW and k < LARGE_STATE:
+                    sums[:, some] = np.transpose([sums_of(order, params[i], z[starts[which[i]] :, which[i]]) for i in some])
+                else:
+                    sums[:, some] = kalman_many(order, params[some], z[:, which[some]], starts[which[some]])
+        return sums
+
+    x, nll, settled = nelder_mead(lambda which, params: neg_logliks(*filtered(which, params)), np.zeros((len(series), order.n_params)), max_evals)
+    ssq, _, n = filtered(np.arange(len(series)), x)
+    return [
+        {"status": "ok" if settled[i] else "unconverged", "params": x[i].tolist(), "sigma2": float(ssq[i] / n[i]), "loglik": float(-nll[i])}
+        if np.isfinite(nll[i])
+        else {"status": "failed", "params": [], "sigma2": None, "loglik": None}
+        for i in range(len(series))
+    ]
 
 
 def fit(order: Order, z: np.ndarray, max_evals: int = MAX_EVALS) -> dict:
-    """Maximum-likelihood fit of one order on one log-scale series; status is ok, unconverged or failed."""
-    x, nll, settled = nelder_mead(lambda p: neg_loglik(order, p, z), np.zeros(order.n_params), max_evals)
-    if not np.isfinite(nll):
-        return {"status": "failed", "params": [], "sigma2": None, "loglik": None}
-    ssq, _, n, _, _ = kalman(order, x, z)
-    return {"status": "ok" if settled else "unconverged", "params": [float(v) for v in x], "sigma2": float(ssq / n), "loglik": float(-nll)}
+    """``fit_many`` for a single series."""
+    return fit_many(order, [z], max_evals)[0]
 
 
 def forecast_mean(order: Order, params: np.ndarray, z: np.ndarray, steps: int) -> np.ndarray:
@@ -255,15 +358,17 @@ def fit_rows(rows: DataFrame, keys: Sequence[str], holdout: int = 0, max_evals:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            series = [np.asarray(z, dtype=float) for z in pdf["z"]]
+            trains = [z[: len(z) - holdout] if holdout else z for z in series]
+            fits = {}
+            for fields, places in pdf.groupby(["p", "d", "q", "sp", "sd", "sq", "s"]).indices.items():
+                fits |= zip(places, fit_many(Order(*map(int, fields)), [trains[i] for i in places], max_evals))
             out = []
-            for _, r in pdf.iterrows():
+            for i, (_, r) in enumerate(pdf.iterrows()):
                 o = Order(int(r.p), int(r.d), int(r.q), int(r.sp), int(r.sd), int(r.sq), int(r.s))
-                z = np.asarray(r.z, dtype=float)
-                train = z[: len(z) - holdout] if holdout else z
-                res = {"status": "failed", "params": [], "sigma2": None, "loglik": None}
+                z, train, res = series[i], trains[i], fits[i]
                 metrics = (0, None, None, None)
                 try:
-                    res = fit(o, train, max_evals)
                     if res["status"] == "ok" and holdout:
                         pred = to_rides(forecast_mean(o, np.array(res["params"]), train, holdout))
                         actual = np.expm1(z[len(z) - holdout :])
@@ -292,7 +397,8 @@ def forecast_packed(models: DataFrame, keys: Sequence[str], steps: int, grain: s
     fields and ``params``.
     """
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in models.select(*keys).schema.fields)
-    schema = f"{key_schema}, step int, rides_hat double"
+    last = models.select(*keys, F.element_at("periods", -1).alias("_last"), "z", "p", "d", "q", "sp", "sd", "sq", "s", "params")
+    schema = f"{key_schema}, _last {last.schema['_last'].dataType.simpleString()}, step int, rides_hat double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -305,12 +411,10 @@ def forecast_packed(models: DataFrame, keys: Sequence[str], steps: int, grain: s
                     rides = np.full(steps, np.nan)
                 for h in range(steps):
                     v = rides[h]
-                    out.append({**{k: r[k] for k in keys}, "step": h + 1, "rides_hat": None if np.isnan(v) else float(v)})
-            yield pd.DataFrame(out, columns=[*keys, "step", "rides_hat"])
+                    out.append({**{k: r[k] for k in [*keys, "_last"]}, "step": h + 1, "rides_hat": None if np.isnan(v) else float(v)})
+            yield pd.DataFrame(out, columns=[*keys, "_last", "step", "rides_hat"])
 
-    last = models.select(*keys, F.element_at("periods", -1).alias("_last"))
-    fc = models.select(*keys, "periods", "z", "p", "d", "q", "sp", "sd", "sq", "s", "params").mapInPandas(run, schema)
-    return fc.join(last, list(keys)).select(
+    return last.mapInPandas(run, schema).select(
         *keys, "step", cal.period_add("_last", F.col("step"), grain).alias("period"), "rides_hat"
     )
 

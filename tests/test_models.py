@@ -80,6 +80,20 @@ def test_sarima_recovers_ar_coefficient_with_gaps():
     assert len(SA.search_grid(12)) == 60
 
 
+def test_sarima_fits_many_series_as_each_alone():
+    """Made-up series of several lengths, one with a gap."""
+    rng = np.random.default_rng(6)
+    order = SA.Order(1, 1, 1, 1, 0, 1, 12)
+    series = [np.sin(np.arange(n) * np.pi / 6) + rng.normal(scale=0.2, size=n) for n in (30, 48, 65, 65, 40)]
+    series[1][7] = np.nan
+    together = SA.fit_many(order, series, max_evals=60)
+    assert together == [SA.fit(order, z, max_evals=60) for z in series]
+    for z, found in zip(series, together):
+        ssq, logdet, n, _, _ = SA.kalman(order, np.array(found["params"]), z)
+        assert math.isclose(found["sigma2"], ssq / n)
+        assert math.isclose(-found["loglik"], 0.5 * (n * math.log(2 * math.pi * ssq / n) + logdet + n))
+
+
 def test_poisson_boosting_learns_a_step():
     rng = np.random.default_rng(1)
     X = rng.uniform(0, 1, size=(500, 2))
