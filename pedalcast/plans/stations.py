@@ -29,7 +29,7 @@ def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
     """Monthly rides ahead for every station and type, with the model behind each value."""
-    return S.demand_forecast(marts.station_monthly_demand(spark, data_dir), steps)
+    return S.demand_forecast(saved(marts.station_monthly_demand(spark, data_dir), "station-months"), steps)
 
 
 def station_demand_forecast_monthly(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from pedalcast.operators import stations as S
 
 
@@ -38,3 +40,17 @@ def test_every_station_gets_a_forecast(spark):
     assert sum(abs(r.rides_hat - season(59 + s)) for s, r in found["long"].items()) < 0.15 * 12 * 200
     assert [found["short"][s].rides_hat for s in (10, 11, 12)] == [0, 9, 0]
     assert found["new"][12].rides_hat == found["new"][3].rides_hat == 4
+
+
+def test_forecasts_scan_the_trips_once(spark, tmp_path):
+    """The rides are made up. What is left to run reads the saved monthly demand alone."""
+    from pedalcast.plans import stations
+    from pedalcast.sources.csv_files import TRIP_COLUMN_TYPES
+
+    rows = [(f"r{m}", "classic_bike", dt.datetime(2024, m, 1, 8), "A") for m in range(1, 5)]
+    rides = spark.createDataFrame(rows, "ride_id string, rideable_type string, started_at timestamp_ntz, start_station_id string")
+    others = {c: F.lit(None).cast(kind) for c, kind in TRIP_COLUMN_TYPES.items() if c not in rides.columns}
+    rides.withColumns(others | {"source_file": F.lit("202404-tripdata.csv")}).write.parquet(f"{tmp_path}/trip_rows.parquet")
+    ahead = stations.station_demand_forecast(spark, str(tmp_path), steps=2)
+    assert not any("trip_rows" in file for file in ahead.inputFiles())
+    assert [(r.period, r.rides_hat) for r in ahead.orderBy("step").collect()] == [(dt.date(2024, 5, 1), 1.0), (dt.date(2024, 6, 1), 1.0)]
