@@ -2,9 +2,9 @@
 
 Archive names are found in raw listing pages with a regular expression
 evaluated by Spark; archive members are read from landed ZIP files, one
-archive per row, so many archives are read in parallel. Spark reads the usual
-small ones; tasks open large ones in place and stream their members, so no
-archive has to fit in memory.
+archive per row, so many archives are read in parallel. Tasks open archives on
+a shared mount, and large ones in any store, in place and stream their members,
+so no archive has to fit in memory. Spark reads small ones from other stores.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.session import ship_code_by_value
+from pedalcast.sources.csv_files import hadoop_fs
 
 ship_code_by_value()
 
@@ -78,12 +79,17 @@ def choose_members(entries: DataFrame) -> DataFrame:
     )
 
 
-#: Bytes above which an archive is opened in place instead of being read whole.
+#: Bytes above which an archive that is not on a shared mount is opened in place instead of being read whole.
 STREAMED_FROM = 128 * 2**20
 
 
-def landed_archives(spark: SparkSession, folder: str, streamed_from: int = STREAMED_FROM) -> DataFrame:
-    """Path of each ZIP archive in the folder, and its content unless it is larger than ``streamed_from`` bytes. Spark skips files without any bytes."""
+def landed_archives(spark: SparkSession, folder: str, streamed_from: int | None = None) -> DataFrame:
+    """Path of each ZIP archive in the folder, and its content unless it is larger than ``streamed_from`` bytes. Spark skips files without any bytes.
+
+    By default no content is read from a shared mount: tasks would hold that of many archives at once.
+    """
+    if streamed_from is None:
+        streamed_from = 0 if hadoop_fs(spark, folder)[1].getUri().getScheme() == "file" else STREAMED_FROM
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     small, large = files.where(F.col("length") <= streamed_from), files.where(F.col("length") > streamed_from)
     return small.select("path", "content").union(large.select("path", F.lit(None).cast("binary")))
@@ -113,7 +119,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["archive_name", "entry_index", "entry_name", "entry_bytes", "archive_readable"])
 
 
-def read_archive_entries(spark: SparkSession, folder: str, streamed_from: int = STREAMED_FROM) -> DataFrame:
+def read_archive_entries(spark: SparkSession, folder: str, streamed_from: int | None = None) -> DataFrame:
     """Manifest of landed ZIP archives, in the shape of the archive_entries table; a damaged archive is one unreadable entry."""
     return landed_archives(spark, folder, streamed_from).mapInPandas(_list_members, ENTRY_SCHEMA)
 
@@ -140,7 +146,7 @@ def _extract_rides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield rides.assign(source_file=path.rsplit("/", 1)[-1].removesuffix(".zip") + ".csv")
 
 
-def read_archived_rides(spark: SparkSession, folder: str, streamed_from: int = STREAMED_FROM) -> DataFrame:
+def read_archived_rides(spark: SparkSession, folder: str, streamed_from: int | None = None) -> DataFrame:
     """Rides as text from the first CSV member of each ZIP archive in the folder, with the archive's name as ``source_file``.
 
     Columns are found by the CSV's header, and empty text is NULL. A damaged

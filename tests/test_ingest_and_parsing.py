@@ -116,3 +116,16 @@ def test_archives_opened_in_place_give_the_same_rows(spark, tmp_path):
     (folder / "202406-tripdata.zip").write_bytes(b"")
     whole, in_place = ([sorted(map(str, archives.read_archive_entries(spark, str(folder), size).collect())) for size in (archives.STREAMED_FROM, 0)])
     assert len(whole) == 5 and whole == in_place and sum("archive_readable=False" in x for x in whole) == 1  # the file without bytes is skipped
+
+
+def test_tasks_hold_no_archive_of_a_shared_mount(spark, tmp_path):
+    """The archive is made up."""
+    import zipfile
+
+    from pedalcast.sources import archives
+
+    with zipfile.ZipFile(tmp_path / "202401-tripdata.zip", "w") as archive:
+        archive.writestr("rides.csv", "ride_id,rideable_type,started_at\na,classic_bike,2024-01-01 08:00:00\n")
+    for folder in (str(tmp_path), f"file://{tmp_path}"):
+        assert [r.content for r in archives.landed_archives(spark, folder).collect()] == [None]
+        assert [r.ride_id for r in archives.read_archived_rides(spark, folder).collect()] == ["a"]
